@@ -82,6 +82,8 @@ CATEGORY_RATING_SCHEMA = T.StructType(
 
 def with_corrupt_column(schema: T.StructType) -> T.StructType:
     """The schema a permissive JSON reader needs to keep the raw text of a bad line."""
+    if CORRUPT_RECORD in schema.fieldNames():
+        return schema
     return T.StructType(schema.fields + [T.StructField(CORRUPT_RECORD, S)])
 
 
