@@ -6,7 +6,8 @@ local disk, HDFS or an object store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revtrend.functions.time import epoch_to_timestamp
 from revtrend.schemas import CORRUPT_RECORD, REVIEW_FIELDS
@@ -82,26 +83,31 @@ def overwrite_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
-}
+def csv_field(c: Column) -> Column:
+    """One CSV field: null is empty and unquoted; a value holding a comma, a quote, white space
+    or nothing at all is quoted, with quotes doubled; anything else is written as is."""
+    text = c.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    needs_quotes = text.rlike(r'[,"\s]') | (text == F.lit(""))
+    return F.when(text.isNull(), F.lit("")).when(needs_quotes, quoted).otherwise(text)
+
+
+def csv_lines(df: DataFrame) -> DataFrame:
+    """Each row as one standard CSV line in column ``value``."""
+    return df.select(F.concat_ws(",", *[csv_field(F.col(c)) for c in df.columns]).alias("value"))
 
 
 def csv_export(df: DataFrame, path: str, order_by: list | None = None, overwrite: bool = False) -> None:
-    """Write ``df`` as one standard CSV file with a header.
+    """Write ``df`` as one standard CSV file with a header line.
 
-    Fields holding commas, quotes or blanks are quoted, a quote is doubled and padding is kept;
-    null is an empty unquoted field. Rows are sorted inside the single partition, so the file
-    order is the requested order. An existing path is an error unless ``overwrite`` is set.
+    Rows are sorted inside a single partition, so the file order is the requested order; the
+    header is the first partition of the coalesced output. An existing path is an error
+    unless ``overwrite`` is set.
     """
-    out = single_file_output(df)
+    rows = single_file_output(df)
     if order_by:
-        out = out.sortWithinPartitions(*order_by)
-    writer = out.write.options(**CSV_OPTIONS)
-    writer.mode("overwrite" if overwrite else "errorifexists").csv(path)
+        rows = rows.sortWithinPartitions(*order_by)
+    spark = df.sparkSession
+    header = spark.createDataFrame([(",".join(df.columns),)], "value string").coalesce(1)
+    out = header.unionByName(csv_lines(rows)).coalesce(1)
+    out.write.mode("overwrite" if overwrite else "errorifexists").text(path)
