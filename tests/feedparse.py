@@ -58,7 +58,7 @@ class _P:
             c = self.s[self.i]
             if c == q:
                 self.i += 1
-                return "".join(out)
+                return "".join(out).encode("utf-16", "surrogatepass").decode("utf-16")
             if ord(c) < 32:
                 raise Bad("control")
             if c == "\\":
