@@ -45,6 +45,11 @@ def json_file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
     return reader.json(source_dir)
 
 
+def read_json_files(spark: SparkSession, source_dir: str, schema: T.StructType) -> DataFrame:
+    """A batch read of the JSON files in ``source_dir`` with the declared schema; gzip by extension."""
+    return spark.read.schema(with_corrupt_column(schema)).options(**JSON_OPTIONS).json(source_dir)
+
+
 def review_json_stream(spark: SparkSession, source_dir: str, schema: T.StructType | None = None, **kw) -> DataFrame:
     """Review records from the review feed directory."""
     return json_file_stream(spark, source_dir, schema or REVIEW_FIELDS, **kw)
