@@ -13,28 +13,30 @@ from pyspark.sql import functions as F
 
 from revtrend.session import ensure_checkpoint_dir
 
+def _both_ways(u: str, v: str) -> F.Column:
+    """Both directions of an edge, for one explode instead of a self-union."""
+    return F.explode(F.array(F.struct(F.col(u).alias("u"), F.col(v).alias("v")), F.struct(F.col(v).alias("u"), F.col(u).alias("v"))))
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
-    e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(F.col("u") != F.col("v"))
-    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    both = edges.where(F.col("src") != F.col("dst")).select(_both_ways("src", "dst").alias("e"))
+    return both.select("e.u", "e.v").distinct()
 
 
 def _large_star(e: DataFrame) -> DataFrame:
     """Each node links its larger neighbours to the smallest id of its closed neighbourhood."""
-    sym = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    sym = e.select(_both_ways("u", "v").alias("e")).select("e.u", "e.v")
     m = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     return sym.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Each node links itself and its smaller neighbours to the smallest of them."""
-    down = e.select(
-        F.greatest("u", "v").alias("u"),
-        F.least("u", "v").alias("v"),
-    )
+    down = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     m = down.groupBy("u").agg(F.min("v").alias("m"))
-    linked = down.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    own = m.select("u", F.col("m").alias("v"))
-    return linked.unionByName(own).where(F.col("u") != F.col("v")).distinct()
+    pairs = F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct(F.col("u").alias("u"), F.col("m").alias("v")))
+    linked = down.join(m, "u").select(F.explode(pairs).alias("e")).select("e.u", "e.v")
+    return linked.where(F.col("u") != F.col("v")).distinct()
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:

@@ -131,3 +131,23 @@ def test_streaming_ranking_equals_batch_ranking(spark, odd_dir, scratch_dir):
     streaming_top_categories(spark, stream, bridge, f"{scratch_dir}/totals", f"{scratch_dir}/result", f"{scratch_dir}/ck")
     got = spark_rows(read_or_empty(spark, f"{scratch_dir}/result", CATEGORY_RATING_SCHEMA))
     assert got == spark_rows(top_category_ratings(dedup_review_records(raw), bridge))
+
+
+def test_near_duplicates_are_verified_and_complete(spark):
+    from revtrend.operators.similarity import near_duplicate_clusters
+
+    # Short made-up review texts: two edited versions, a copy, and unrelated texts.
+    base = "the strap broke after two weeks and the seller never answered my emails about a refund"
+    docs = spark.createDataFrame(
+        [
+            (1, base),
+            (2, base + " at all"),
+            (3, base.replace("two", "three")),
+            (4, "works fine for the price and arrived early in a sturdy box"),
+            (5, "terrible battery life, returned it the next day"),
+            (6, None),
+        ],
+        "doc_id long, text string",
+    )
+    got = {(r.doc_id, r.representative) for r in near_duplicate_clusters(spark, docs, threshold=0.6).collect()}
+    assert got == {(2, 1), (3, 1)}
