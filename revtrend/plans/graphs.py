@@ -13,9 +13,9 @@ from revtrend.sources.tables import load_raw_metadata
 
 def related_nodes(metadata: DataFrame, lists: list[str]) -> DataFrame:
     """Every non-null product id and every non-null entry of the given related lists."""
-    own = metadata.select(F.col("asin").alias("node"))
-    listed = metadata.select(F.explode(F.flatten(F.array(*[F.coalesce(F.col("related").getField(n), F.array().cast("array<string>")) for n in lists]))).alias("node"))
-    return own.unionByName(listed).where(F.col("node").isNotNull()).distinct()
+    lists_of = [F.coalesce(F.col("related").getField(n), F.array().cast("array<string>")) for n in lists]
+    ids = F.concat(F.array(F.col("asin")), *lists_of)
+    return metadata.select(F.explode(ids).alias("node")).where(F.col("node").isNotNull()).distinct()
 
 
 def related_product_components(spark: SparkSession, metadata: DataFrame) -> DataFrame:
