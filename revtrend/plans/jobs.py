@@ -45,12 +45,23 @@ def _require_distinct_paths(spark: SparkSession, reads: list[str], writes: list[
             raise ValueError(f"refusing to overwrite {w} while reading it")
 
 
+def recover_table(spark: SparkSession, path: str) -> None:
+    """Put back the previous copy of a table if a swap stopped between its two renames."""
+    if fs.exists(spark, path):
+        return
+    retired = fs.glob_paths(spark, f"{path.rstrip('/')}.__old-*")
+    if retired:
+        fs.rename(spark, retired[-1], path)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Write ``df`` as the table at ``path``, swapping a finished copy in place of the old one.
 
     Readers see the old table or the new one: the new copy is complete before the swap, and
-    the swap is two renames of directories.
+    the swap is two renames of directories. A swap cut short by a failure is repaired by
+    ``recover_table`` before the next write.
     """
+    recover_table(spark, path)
     token = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.__new-{token}"
     retired = f"{path.rstrip('/')}.__old-{token}"

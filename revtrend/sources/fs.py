@@ -37,3 +37,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified form of ``path``, for comparing two paths."""
     fs, p, _ = _fs(spark, path)
     return str(fs.makeQualified(p))
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern, sorted."""
+    fs, p, _ = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return sorted(str(st.getPath()) for st in (found or []))

@@ -19,13 +19,12 @@ from revtrend.operators.ranking import top_n_with_ties
 from revtrend.schemas import CATEGORY_RATING_SCHEMA, REVIEW_FIELDS
 from revtrend.sources.tables import read_table, with_review_timestamp
 from revtrend.streaming.ingest import micro_batch_ingest
-from revtrend.plans.jobs import replace_table
 from revtrend.streaming.tables import read_or_empty, upsert_table
 
 PRODUCT_MONTH_KEYS = ["asin", "year", "month"]
 
 
-def _start(writer, checkpoint_dir: str, name: str, bounded: bool, processing_time: str | None):
+def start_stream(writer, checkpoint_dir: str, name: str, bounded: bool, processing_time: str | None):
     writer = writer.option("checkpointLocation", checkpoint_dir).queryName(name)
     if bounded:
         writer = writer.trigger(availableNow=True)
@@ -48,7 +47,7 @@ def streaming_dedup_reviews(
     """
     out = with_review_timestamp(distinct_review_stream(reviews))
     writer = out.writeStream.format("parquet").outputMode("append").option("path", target_dir)
-    return _start(writer, checkpoint_dir, "streaming_dedup_reviews", bounded, processing_time)
+    return start_stream(writer, checkpoint_dir, "streaming_dedup_reviews", bounded, processing_time)
 
 
 def monthly_row_counts(reviews: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def streaming_monthly_review_counts(
         upsert_table(spark, batch, target_dir, ["year", "month"])
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge)
-    return _start(writer, checkpoint_dir, "streaming_monthly_review_counts", bounded, processing_time)
+    return start_stream(writer, checkpoint_dir, "streaming_monthly_review_counts", bounded, processing_time)
 
 
 def product_month_stream(reviews: DataFrame) -> DataFrame:
@@ -105,7 +104,7 @@ def streaming_product_month_upsert(
         upsert_table(spark, batch, target_dir, PRODUCT_MONTH_KEYS)
 
     writer = product_month_stream(reviews).writeStream.outputMode("update").foreachBatch(merge)
-    return _start(writer, checkpoint_dir, "streaming_product_month_upsert", bounded, processing_time)
+    return start_stream(writer, checkpoint_dir, "streaming_product_month_upsert", bounded, processing_time)
 
 
 def streaming_top_categories(
@@ -122,18 +121,27 @@ def streaming_top_categories(
     """Keep each month's top categories correct while reviews stream in.
 
     Per-batch top-N lists and distinct counts cannot be merged, so the stream maintains the
-    per-product monthly totals (dedup and sums in streaming state), and after each batch the
-    ranking is recomputed in batch from those compact totals and the bridge, then swapped in.
+    per-product monthly totals (dedup and sums in streaming state). After each batch only the
+    months that the batch touched are ranked again, from those months' compact totals and the
+    bridge, and their rows replace the old ones in the result; other months stay as they are.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_table(spark, batch, totals_dir, PRODUCT_MONTH_KEYS)
-        totals = read_table(spark, totals_dir)
-        metrics = grouped_product_metrics(totals, bridge, "category", ["year", "month"])
-        replace_table(spark, top_n_with_ties(metrics, ["year", "month"], [F.desc("total_sold_products")], top_n).coalesce(1), result_dir)
+        batch = batch.persist()
+        try:
+            upsert_table(spark, batch, totals_dir, PRODUCT_MONTH_KEYS)
+            months = batch.select("year", "month").distinct()
+            totals = read_table(spark, totals_dir)
+            same_month = totals["year"].eqNullSafe(months["year"]) & totals["month"].eqNullSafe(months["month"])
+            touched = totals.join(months, same_month, "left_semi")
+            metrics = grouped_product_metrics(touched, bridge, "category", ["year", "month"])
+            ranked = top_n_with_ties(metrics, ["year", "month"], [F.desc("total_sold_products")], top_n)
+            upsert_table(spark, ranked, result_dir, ["year", "month"])
+        finally:
+            batch.unpersist()
 
     writer = product_month_stream(reviews).writeStream.outputMode("update").foreachBatch(merge)
-    return _start(writer, checkpoint_dir, "streaming_top_categories", bounded, processing_time)
+    return start_stream(writer, checkpoint_dir, "streaming_top_categories", bounded, processing_time)
 
 
 def read_result(spark: SparkSession, path: str) -> DataFrame:

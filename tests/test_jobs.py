@@ -95,3 +95,15 @@ def test_merge_adds_only_missing_rows_and_is_idempotent(spark, sf001, scratch_di
     merged = spark_rows(merge_new_reviews(spark, table, new))
     assert merged == spark_rows(dedup_reviews(raw))
     assert spark_rows(merge_new_reviews(spark, table, new)) == merged
+
+
+def test_a_swap_cut_short_is_repaired(spark, scratch_dir):
+    from revtrend.plans.jobs import replace_table
+    from revtrend.streaming.tables import upsert_table
+
+    path = os.path.join(scratch_dir, "totals")
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n int")
+    replace_table(spark, first, path)
+    os.rename(path, path + ".__old-crashed")
+    upsert_table(spark, spark.createDataFrame([("b", 5), ("c", 3)], "k string, n int"), path, ["k"])
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [("a", 1), ("b", 5), ("c", 3)]
