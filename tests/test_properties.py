@@ -151,3 +151,17 @@ def test_near_duplicates_are_verified_and_complete(spark):
     )
     got = {(r.doc_id, r.representative) for r in near_duplicate_clusters(spark, docs, threshold=0.6).collect()}
     assert got == {(2, 1), (3, 1)}
+
+
+def test_recommendations_skip_reviewed_products(spark, sf001):
+    from revtrend.plans.recommend import dense_ids, product_recommendations
+
+    reviews = dedup_review_records(load_raw_reviews(spark, sf001))
+    bridge = product_categories(load_raw_metadata(spark, sf001))
+    recs = product_recommendations(spark, reviews, bridge, iterations=5)
+    reviewed = {(r.reviewerID, r.asin) for r in reviews.select("reviewerID", "asin").collect()}
+    rows = recs.collect()
+    assert rows and not any((r.reviewerID, r.asin) in reviewed for r in rows)
+    assert max(collections.Counter(r.reviewerID for r in rows).values()) <= 10
+    ids = [r.user for r in dense_ids(spark, reviews, "reviewerID", "user").collect()]
+    assert sorted(ids) == list(range(len(ids)))
