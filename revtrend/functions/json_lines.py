@@ -37,12 +37,21 @@ def is_blank(line: Column | str) -> Column:
     return c.isNull() | c.rlike(r"^\s*$")
 
 
-def line_status(line: Column | str, schema: T.StructType) -> Column:
-    """``blank``, ``unparseable``, ``wrong_type`` or null for a line that lands cleanly."""
+def status_of(line: Column | str, record: Column, schema: T.StructType) -> Column:
+    """``blank``, ``unparseable``, ``wrong_type`` or null for a line that lands cleanly.
+
+    ``record`` is the line already parsed with ``parse_record``; the second, text-only parse
+    runs only for lines whose typed parse failed.
+    """
     syntax = parse_record(line, as_text_fields(schema)).getField(CORRUPT_RECORD)
-    typed = parse_record(line, schema).getField(CORRUPT_RECORD)
     return (
         F.when(is_blank(line), F.lit(BLANK))
+        .when(record.getField(CORRUPT_RECORD).isNull(), F.lit(None).cast("string"))
         .when(syntax.isNotNull(), F.lit(UNPARSEABLE))
-        .when(typed.isNotNull(), F.lit(WRONG_TYPE))
+        .otherwise(F.lit(WRONG_TYPE))
     )
+
+
+def line_status(line: Column | str, schema: T.StructType) -> Column:
+    """``blank``, ``unparseable``, ``wrong_type`` or null for a line that lands cleanly."""
+    return status_of(line, parse_record(line, schema), schema)
