@@ -3,8 +3,9 @@
 Parsing is Spark's permissive JSON reader: single-quoted names and strings are accepted, only
 JSON escapes (plus ``\\'``) are valid, undeclared fields are ignored, and a value of the wrong
 kind becomes null while the rest of the record is kept and the raw line is copied into the
-corrupt-record column. A line is judged twice: once with every field read as text, which fails
-only on syntax, and once with the declared types, which also fails on a wrong kind of value.
+corrupt-record column. A line is parsed with the declared types; only if that fails is it parsed
+again with every field read as text, which fails only on syntax, to tell bad syntax from a
+wrong kind of value.
 """
 
 from __future__ import annotations
