@@ -165,3 +165,29 @@ def test_recommendations_skip_reviewed_products(spark, sf001):
     assert max(collections.Counter(r.reviewerID for r in rows).values()) <= 10
     ids = [r.user for r in dense_ids(spark, reviews, "reviewerID", "user").collect()]
     assert sorted(ids) == list(range(len(ids)))
+
+
+def test_streaming_dedup_restart_emits_no_row_twice(spark, odd_dir, scratch_dir):
+    raw = load_raw_reviews(spark, odd_dir)
+    first, second = raw.randomSplit([0.5, 0.5], seed=1)
+    src = os.path.join(scratch_dir, "src")
+    first.unionByName(first).repartition(3).write.parquet(f"{src}/part=1")
+    schema = raw.schema
+    stream = lambda: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+    streaming_dedup_reviews(stream(), f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    second.unionByName(first).repartition(3).write.parquet(f"{src}/part=2")
+    streaming_dedup_reviews(stream(), f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    streaming_dedup_reviews(stream(), f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    assert spark_rows(spark.read.parquet(f"{scratch_dir}/out")) == spark_rows(dedup_reviews(raw))
+
+
+def test_upsert_replayed_batch_changes_nothing(spark, scratch_dir):
+    from revtrend.streaming.tables import upsert_table
+
+    path = os.path.join(scratch_dir, "t")
+    upsert_table(spark, spark.createDataFrame([("a", None, 1), ("b", 2, 2)], "k string, m int, n int"), path, ["k", "m"])
+    batch = spark.createDataFrame([("a", None, 5), ("c", 1, 3)], "k string, m int, n int")
+    upsert_table(spark, batch, path, ["k", "m"])
+    once = spark_rows(spark.read.parquet(path))
+    upsert_table(spark, batch, path, ["k", "m"])
+    assert spark_rows(spark.read.parquet(path)) == once == collections.Counter({("a", None, 5): 1, ("b", 2, 2): 1, ("c", 1, 3): 1})
