@@ -59,6 +59,23 @@ METADATA_SCHEMA = T.StructType(
     ]
 )
 
+SALES_RANK_SCHEMA = T.ArrayType(T.StructType([T.StructField("category", S), T.StructField("rank", L)]))
+
+# The stored raw tables: review records as parsed, product records with their sales rank, and
+# the delivered feed lines.
+RAW_REVIEWS_SCHEMA = REVIEW_FIELDS
+RAW_METADATA_SCHEMA = T.StructType(METADATA_SCHEMA.fields + [T.StructField("salesRank", SALES_RANK_SCHEMA)])
+FEED_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", L),
+        T.StructField("feed", S),
+        T.StructField("file_name", S),
+        T.StructField("line_no", I),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("line", S),
+    ]
+)
+
 PRODUCT_REVIEW_SCHEMA = T.StructType(
     [
         T.StructField("asin", S),

@@ -8,9 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revtrend.functions.time import epoch_to_timestamp
-from revtrend.schemas import CORRUPT_RECORD, REVIEW_FIELDS
+from revtrend.schemas import (
+    CORRUPT_RECORD,
+    FEED_LINES_SCHEMA,
+    RAW_METADATA_SCHEMA,
+    RAW_REVIEWS_SCHEMA,
+    REVIEW_FIELDS,
+)
 
 RAW_REVIEWS = "raw_reviews"
 RAW_METADATA = "raw_metadata"
@@ -22,24 +29,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Open a stored Parquet table; filters and column choices reach the scan."""
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Open a stored Parquet table; filters and column choices reach the scan.
+
+    With a declared ``schema`` no job is spent reading file footers to infer it, which over
+    many files is a pass of its own.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
 
 
 def load_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review records as parsed from the review feed, duplicates and all."""
-    return read_table(spark, table_path(data_dir, RAW_REVIEWS))
+    return read_table(spark, table_path(data_dir, RAW_REVIEWS), RAW_REVIEWS_SCHEMA)
 
 
 def load_raw_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product records as parsed from the product feed, duplicates and all."""
-    return read_table(spark, table_path(data_dir, RAW_METADATA))
+    return read_table(spark, table_path(data_dir, RAW_METADATA), RAW_METADATA_SCHEMA)
 
 
 def load_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines of delivered feed files, before parsing."""
-    return read_table(spark, table_path(data_dir, FEED_LINES))
+    return read_table(spark, table_path(data_dir, FEED_LINES), FEED_LINES_SCHEMA)
 
 
 def with_review_timestamp(reviews: DataFrame) -> DataFrame:
