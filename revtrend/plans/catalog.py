@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revtrend.functions.categories import category_labels, category_paths
 from revtrend.operators.bridge import product_categories
 from revtrend.operators.membership import flag_membership
-from revtrend.operators.ranking import top_n_with_ties
+from revtrend.operators.ranking import top_n_by_value
 from revtrend.plans.reviews import dedup_metadata
 from revtrend.plans.top_categories import dedup_review_records
 from revtrend.schemas import RELATED_LISTS
@@ -73,7 +73,7 @@ def sales_rank_leaders(metadata: DataFrame, top_n: int = 10) -> DataFrame:
         .groupBy("rank_category", "asin")
         .agg(F.min("sales_rank").alias("sales_rank"))
     )
-    return top_n_with_ties(best, ["rank_category"], [F.asc("sales_rank")], top_n, keep_rank=True, name="position")
+    return top_n_by_value(best, ["rank_category"], "sales_rank", top_n, descending=False, name="position")
 
 
 def folded_label(label: str) -> F.Column:

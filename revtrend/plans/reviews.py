@@ -14,7 +14,7 @@ from revtrend.functions.time import civil_date, epoch_to_timestamp, month_index
 from revtrend.operators.dedup import dedup_rows
 from revtrend.operators.membership import flag_membership
 from revtrend.operators.monthly import mean_of, month_keys, product_month_totals, product_period_totals
-from revtrend.operators.ranking import top_n_with_ties
+from revtrend.operators.ranking import top_n_by_value
 from revtrend.schemas import METADATA_SCHEMA, REVIEW_FIELDS
 from revtrend.sources.tables import landed_metadata, landed_reviews, load_raw_metadata, load_raw_reviews
 
@@ -73,7 +73,7 @@ def top_reviewers(raw_reviews: DataFrame, top_n: int = 20) -> DataFrame:
     """Reviewers with the most distinct products reviewed, ties kept, with their rank."""
     pairs = raw_reviews.where(F.col("reviewerID").isNotNull() & F.col("asin").isNotNull()).select("reviewerID", "asin").distinct()
     per_reviewer = pairs.groupBy("reviewerID").agg(F.count(F.lit(1)).alias("products"))
-    return top_n_with_ties(per_reviewer, [], [F.desc("products")], top_n, keep_rank=True)
+    return top_n_by_value(per_reviewer, [], "products", top_n)
 
 
 def helpful_votes_by_product(reviews: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from revtrend.operators.monthly import (
     product_period_totals,
     year_keys,
 )
-from revtrend.operators.ranking import rank_within, top_n_with_ties
+from revtrend.operators.ranking import rank_within, top_n_by_value, top_n_with_ties
 from revtrend.schemas import REVIEW_FIELDS
 from revtrend.sources.tables import load_raw_metadata, load_raw_reviews
 
@@ -180,7 +180,7 @@ def top_products_per_category(reviews: DataFrame, bridge: DataFrame, top_n: int
     scored = per_product.join(bridge, "asin").select(
         "category", "asin", "reviews", mean_of(F.col("rating_sum"), F.col("rated")).alias("average_rating")
     )
-    return top_n_with_ties(scored, ["category"], [F.desc("reviews")], top_n, keep_rank=True)
+    return top_n_by_value(scored, ["category"], "reviews", top_n)
 
 
 def exact_category_quantiles(reviews: DataFrame, bridge: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9)) -> DataFrame:

@@ -29,14 +29,16 @@ def test_distinct_counts_read_only_the_needed_columns(spark, sf001):
     plan = plan_text(reviews.run_top_reviewers(spark, sf001))
     scan = next(l for l in plan.splitlines() if "FileScan parquet" in l)
     assert "reviewerID" in scan and "asin" in scan and "reviewText" not in scan
-    assert "WindowGroupLimit" in plan
 
 
-def test_global_top_list_moves_only_candidates(spark, sf001):
+def test_global_top_list_ranks_only_distinct_values_in_one_task(spark, sf001):
     plan = plan_text(reviews.run_top_reviewers(spark, sf001))
     lines = plan.splitlines()
-    single = next(i for i, l in enumerate(lines) if "SinglePartition" in l)
-    assert any("WindowGroupLimit" in l and "Partial" in l for l in lines[single + 1 :])
+    single = [i for i, l in enumerate(lines) if "Exchange SinglePartition" in l]
+    assert single
+    for i in single:
+        below = next(l for l in lines[i + 1 :] if "HashAggregate" in l)
+        assert "keys=[products" in below
 
 
 def test_product_links_scan_only_the_related_lists(spark, sf001):

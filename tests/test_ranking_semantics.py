@@ -194,3 +194,24 @@ def test_rank_column_counts_larger_groups(edge_tables):
     ranks = {(r.year, r.month, r.category): r.rank for r in monthly_category_rank(reviews, bridge).collect()}
     assert ranks[(2020, 1, "x")] == 1
     assert ranks[(2020, 1, "y")] == 2 and ranks[(2020, 1, None)] == 2
+
+
+def test_value_ranking_equals_window_ranking(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from revtrend.operators.ranking import top_n_by_value
+
+    rng = random.Random(4)
+    data = [(rng.choice(["g1", "g2", None]), f"k{i}", rng.choice([1, 2, 2, 3, 5, 5, 5, 8])) for i in range(300)]
+    df = spark.createDataFrame(data, "g string, k string, v int")
+    for n in (0, 1, 3, 7):
+        for desc in (True, False):
+            order = [F.desc("v")] if desc else [F.asc("v")]
+            want = rows(top_n_with_ties(df, ["g"], order, n, keep_rank=True))
+            got = rows(top_n_by_value(df, ["g"], "v", n, descending=desc).select("g", "k", "v", "rank"))
+            assert got == want
+            want_all = rows(top_n_with_ties(df, [], order, n, keep_rank=True))
+            got_all = rows(top_n_by_value(df, [], "v", n, descending=desc).select("g", "k", "v", "rank"))
+            assert got_all == want_all
