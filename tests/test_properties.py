@@ -4,9 +4,7 @@ import collections
 import math
 import os
 
-import duckdb
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from revtrend.operators.bridge import product_categories
