@@ -56,3 +56,18 @@ def test_single_file_and_fixed_file_count_outputs(spark, sf001, scratch_dir):
     assert len(single_files) == 1
     overwrite_parquet(compact_files(dedup_review_records(load_raw_reviews(spark, sf001)), 4), f"{scratch_dir}/four")
     assert len(glob.glob(f"{scratch_dir}/four/part-*")) == 4
+
+
+def test_ranking_from_stored_dedup_tables_reads_three_review_columns(spark, sf001, scratch_dir):
+    from revtrend.operators.bridge import product_categories
+    from revtrend.plans.jobs import deduplicate_landed
+    from revtrend.plans.top_categories import top_category_ratings
+    from revtrend.sources.tables import landed_metadata, landed_reviews, load_raw_metadata, load_raw_reviews
+
+    deduplicate_landed(spark, landed_reviews(load_raw_reviews(spark, sf001)), landed_metadata(load_raw_metadata(spark, sf001)), scratch_dir)
+    reviews = spark.read.parquet(f"{scratch_dir}/reviews_dedup")
+    metadata = spark.read.parquet(f"{scratch_dir}/metadata_dedup")
+    plan = plan_text(top_category_ratings(reviews, product_categories(metadata)))
+    scan = next(l for l in plan.splitlines() if "FileScan parquet" in l and "reviews_dedup" in l)
+    read = scan.split("ReadSchema: ")[1]
+    assert read.startswith("struct<asin:string,overall:double,unixReviewTime:bigint>")
