@@ -7,7 +7,6 @@ swapping it in, so a failed run leaves the previous result in place.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,7 @@ from revtrend.plans.top_categories import top_category_ratings
 from revtrend.schemas import METADATA_SCHEMA, REVIEW_FIELDS, REVIEW_SCHEMA, check_schema
 from revtrend.session import fresh_work_dir
 from revtrend.sources import fs
+from revtrend.sources.swap import recover_table, replace_table
 from revtrend.sources.tables import (
     compact_files,
     landed_metadata,
@@ -45,38 +45,6 @@ def _require_distinct_paths(spark: SparkSession, reads: list[str], writes: list[
             raise ValueError(f"refusing to overwrite {w} while reading it")
 
 
-def recover_table(spark: SparkSession, path: str) -> None:
-    """Put back the previous copy of a table if a swap stopped between its two renames."""
-    if fs.exists(spark, path):
-        return
-    retired = fs.glob_paths(spark, f"{path.rstrip('/')}.__old-*")
-    if retired:
-        fs.rename(spark, retired[-1], path)
-
-
-def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Write ``df`` as the table at ``path``, swapping a finished copy in place of the old one.
-
-    Readers see the old table or the new one: the new copy is complete before the swap, and
-    the swap is two renames of directories. A swap cut short by a failure is repaired by
-    ``recover_table`` before the next write.
-    """
-    recover_table(spark, path)
-    token = uuid.uuid4().hex[:12]
-    staging = f"{path.rstrip('/')}.__new-{token}"
-    retired = f"{path.rstrip('/')}.__old-{token}"
-    overwrite_parquet(df, staging)
-    had_old = fs.exists(spark, path)
-    if had_old and not fs.rename(spark, path, retired):
-        raise RuntimeError(f"could not retire {path}")
-    if not fs.rename(spark, staging, path):
-        if had_old:
-            fs.rename(spark, retired, path)
-        raise RuntimeError(f"could not publish {path}")
-    if had_old:
-        fs.delete(spark, retired)
-
-
 def _write_deduplicated(df: DataFrame, name: str, path: str, num_files: int | None) -> DedupCounts:
     if df.isEmpty():
         overwrite_parquet(df, path)
@@ -107,12 +75,14 @@ def deduplicate_landed(
 ) -> DataFrame:
     """Write ``reviews_dedup`` and ``metadata_dedup`` under ``target_dir`` and return the row counts.
 
-    The counts before and after dedup are observed during the writes, not by extra passes.
+    Whole landed rows are compared, so a review table that keeps the text of a bad line
+    compares it too. The counts before and after dedup are observed during the writes, not
+    by extra passes.
     Without file counts, adaptive execution sizes the output files.
     """
     paths = dedup_paths(target_dir)
     counts = [
-        _write_deduplicated(check_schema(reviews, REVIEW_SCHEMA).select(*REVIEW_SCHEMA.fieldNames()), "reviews", paths.reviews, review_files),
+        _write_deduplicated(check_schema(reviews, REVIEW_SCHEMA), "reviews", paths.reviews, review_files),
         _write_deduplicated(check_schema(metadata, METADATA_SCHEMA).select(*METADATA_SCHEMA.fieldNames()), "metadata", paths.metadata, metadata_files),
     ]
     return spark.createDataFrame([(c.table, c.rows_before, c.rows_after) for c in counts], COUNTS_SCHEMA)
@@ -158,6 +128,14 @@ class RefreshLayout:
     def dedup(self) -> str:
         return f"{self.root}/dedup"
 
+    @property
+    def reviews_by_month(self) -> str:
+        return f"{self.root}/dedup/reviews_by_month"
+
+    @property
+    def totals(self) -> str:
+        return f"{self.root}/product_month_totals"
+
     @property
     def result(self) -> str:
         return f"{self.root}/top_category_ratings"
@@ -167,22 +145,39 @@ class RefreshLayout:
         return f"{self.root}/_refresh.lock"
 
 
-def refresh_top_categories(spark: SparkSession, review_source: str, metadata_source: str, work_dir: str, top_n: int = 5) -> DataFrame:
+def refresh_top_categories(
+    spark: SparkSession,
+    review_source: str,
+    metadata_source: str,
+    work_dir: str,
+    top_n: int = 5,
+    incremental: bool = True,
+) -> DataFrame:
     """Raw feed files to the published monthly ranking, as one job.
 
-    Both feeds are ingested with bounded runs on durable checkpoints (so a later refresh takes
-    only new files), then the landed tables are deduplicated and ranked, and the result is
-    swapped in only after every step has succeeded. A lock file keeps two refreshes of the
-    same work directory from overlapping.
+    Both feeds are ingested with bounded runs on durable checkpoints, so a later refresh takes
+    only new files. Incrementally (the default), newly landed reviews are merged into a
+    month-partitioned dedup table and the product totals of the months they touch are
+    refreshed; otherwise the whole landed history is deduplicated again. The product table is
+    deduplicated whole, the ranking is computed, and the result is swapped in only after every
+    step has succeeded. A lock file keeps two refreshes of the same work directory from
+    overlapping.
     """
+    from revtrend.plans.incremental import merge_landed_reviews, publish_from_totals
+
     layout = RefreshLayout(work_dir.rstrip("/"))
     if not fs.create_marker(spark, layout.lock):
         raise OverlappingRun(f"a refresh of {work_dir} is already running")
     try:
         ingest_reviews(spark, review_source, layout.landed_reviews, f"{layout.checkpoints}/reviews")
         ingest_metadata(spark, metadata_source, layout.landed_metadata, f"{layout.checkpoints}/metadata")
-        deduplicate_tables(spark, layout.landed_reviews, layout.landed_metadata, layout.dedup)
-        return publish_top_categories(spark, layout.dedup, layout.result, top_n)
+        if not incremental:
+            deduplicate_tables(spark, layout.landed_reviews, layout.landed_metadata, layout.dedup)
+            return publish_top_categories(spark, layout.dedup, layout.result, top_n)
+        metadata_path = dedup_paths(layout.dedup).metadata
+        _write_deduplicated(landed_metadata(read_table(spark, layout.landed_metadata)), "metadata", metadata_path, None)
+        merge_landed_reviews(spark, layout.landed_reviews, layout.reviews_by_month, layout.totals, f"{layout.checkpoints}/merge")
+        return publish_from_totals(spark, layout.totals, metadata_path, layout.result, top_n)
     finally:
         fs.delete(spark, layout.lock)
 

@@ -107,3 +107,21 @@ def test_a_swap_cut_short_is_repaired(spark, scratch_dir):
     os.rename(path, path + ".__old-crashed")
     upsert_table(spark, spark.createDataFrame([("b", 5), ("c", 3)], "k string, n int"), path, ["k"])
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [("a", 1), ("b", 5), ("c", 3)]
+
+
+def test_incremental_merge_equals_full_recompute(spark, odd_dir, scratch_dir):
+    from revtrend.plans.incremental import merge_batch, rank_from_totals
+    from revtrend.plans.top_categories import dedup_review_records, top_category_ratings
+    from revtrend.operators.bridge import product_categories
+
+    raw = landed_reviews(load_raw_reviews(spark, odd_dir)).withColumn("_corrupt_record", F.lit(None).cast("string"))
+    first, second = raw.randomSplit([0.6, 0.4], seed=2)
+    dedup, totals = f"{scratch_dir}/by_month", f"{scratch_dir}/totals"
+    merge_batch(spark, first, dedup, totals)
+    merge_batch(spark, second.unionByName(first.limit(50)), dedup, totals)
+    merge_batch(spark, second, dedup, totals)
+    metadata = load_raw_metadata(spark, odd_dir)
+    got = spark_rows(rank_from_totals(spark.read.parquet(totals), metadata))
+    want = spark_rows(top_category_ratings(dedup_review_records(load_raw_reviews(spark, odd_dir)), product_categories(metadata)))
+    assert got == want
+    assert spark.read.parquet(dedup).count() == dedup_reviews(load_raw_reviews(spark, odd_dir)).count()
