@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from revtrend.operators.bridge import product_categories
 from revtrend.operators.monthly import grouped_product_metrics, month_keys
 from revtrend.operators.ranking import top_n_with_ties
-from revtrend.schemas import REVIEW_SCHEMA, with_corrupt_column
+from revtrend.schemas import METADATA_SCHEMA, REVIEW_SCHEMA, with_corrupt_column
 from revtrend.sources import fs
 from revtrend.sources.swap import replace_table
-from revtrend.sources.tables import read_table, single_file_output
+from revtrend.sources.tables import read_or_empty, read_table, single_file_output
 from revtrend.streaming.ingest import micro_batch_ingest
 from revtrend.streaming.tables import upsert_table
 
@@ -39,6 +39,8 @@ MONTH_COLUMNS = ["year", "month"]
 # The landed review table as ingest writes it: the review, its event time and the bad-line text.
 LANDED_REVIEW_SCHEMA = with_corrupt_column(REVIEW_SCHEMA)
 
+TOTALS_SCHEMA = "asin string, year int, month int, reviews bigint, rated bigint, rating_sum double"
+
 
 def _in_months(months: list[tuple]) -> Column:
     """True for rows whose (year, month) is one of ``months``; the null month included."""
@@ -75,6 +77,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, dedup_path: str, totals_p
 
 def merge_landed_reviews(spark: SparkSession, landed_path: str, dedup_path: str, totals_path: str, checkpoint_dir: str) -> None:
     """Take the review files landed since the last run into the dedup table and the totals."""
+    if not fs.exists(spark, landed_path):
+        return
     stream = spark.readStream.schema(LANDED_REVIEW_SCHEMA).parquet(landed_path)
     query = (
         stream.writeStream.foreachBatch(lambda batch, batch_id: merge_batch(spark, batch, dedup_path, totals_path))
@@ -94,6 +98,7 @@ def rank_from_totals(totals: DataFrame, metadata: DataFrame, top_n: int = 5) ->
 
 def publish_from_totals(spark: SparkSession, totals_path: str, metadata_path: str, result_path: str, top_n: int = 5) -> DataFrame:
     """Rank from the stored totals and deduplicated product table, and swap in the result as one file."""
-    result = rank_from_totals(read_table(spark, totals_path), read_table(spark, metadata_path), top_n)
+    totals = read_or_empty(spark, totals_path, TOTALS_SCHEMA)
+    result = rank_from_totals(totals, read_or_empty(spark, metadata_path, METADATA_SCHEMA), top_n)
     replace_table(spark, single_file_output(result), result_path)
     return read_table(spark, result_path)

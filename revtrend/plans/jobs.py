@@ -15,7 +15,7 @@ from revtrend.operators.bridge import product_categories
 from revtrend.operators.dedup import DedupCounts, observed_dedup, observed_rows
 from revtrend.plans.report import latest_ratings, ratings_preview, ratings_report
 from revtrend.plans.top_categories import top_category_ratings
-from revtrend.schemas import METADATA_SCHEMA, REVIEW_FIELDS, REVIEW_SCHEMA, check_schema
+from revtrend.schemas import METADATA_SCHEMA, REVIEW_FIELDS, REVIEW_SCHEMA, check_schema, with_corrupt_column
 from revtrend.session import fresh_work_dir
 from revtrend.sources import fs
 from revtrend.sources.swap import replace_table
@@ -26,6 +26,7 @@ from revtrend.sources.tables import (
     load_raw_metadata,
     load_raw_reviews,
     overwrite_parquet,
+    read_or_empty,
     read_table,
     single_file_output,
 )
@@ -92,8 +93,8 @@ def deduplicate_tables(spark: SparkSession, reviews_path: str, metadata_path: st
     """Rewrite the landed tables at the two paths as deduplicated tables under ``target_dir``."""
     paths = dedup_paths(target_dir)
     _require_distinct_paths(spark, [reviews_path, metadata_path], [paths.reviews, paths.metadata])
-    reviews = read_table(spark, reviews_path)
-    metadata = landed_metadata(read_table(spark, metadata_path))
+    reviews = read_or_empty(spark, reviews_path, with_corrupt_column(REVIEW_SCHEMA))
+    metadata = landed_metadata(read_or_empty(spark, metadata_path, METADATA_SCHEMA))
     return deduplicate_landed(spark, reviews, metadata, target_dir, **kw)
 
 
@@ -101,8 +102,8 @@ def publish_top_categories(spark: SparkSession, dedup_dir: str, result_path: str
     """Rank the deduplicated tables under ``dedup_dir`` and replace the result table with one file."""
     paths = dedup_paths(dedup_dir)
     _require_distinct_paths(spark, [paths.reviews, paths.metadata], [result_path])
-    reviews = check_schema(read_table(spark, paths.reviews), REVIEW_SCHEMA)
-    metadata = check_schema(read_table(spark, paths.metadata), METADATA_SCHEMA)
+    reviews = check_schema(read_or_empty(spark, paths.reviews, REVIEW_SCHEMA), REVIEW_SCHEMA)
+    metadata = check_schema(read_or_empty(spark, paths.metadata, METADATA_SCHEMA), METADATA_SCHEMA)
     result = top_category_ratings(reviews, product_categories(metadata), top_n)
     replace_table(spark, single_file_output(result), result_path)
     return read_table(spark, result_path)
@@ -175,7 +176,8 @@ def refresh_top_categories(
             deduplicate_tables(spark, layout.landed_reviews, layout.landed_metadata, layout.dedup)
             return publish_top_categories(spark, layout.dedup, layout.result, top_n)
         metadata_path = dedup_paths(layout.dedup).metadata
-        _write_deduplicated(landed_metadata(read_table(spark, layout.landed_metadata)), "metadata", metadata_path, None)
+        landed = read_or_empty(spark, layout.landed_metadata, METADATA_SCHEMA)
+        _write_deduplicated(landed_metadata(landed), "metadata", metadata_path, None)
         merge_landed_reviews(spark, layout.landed_reviews, layout.reviews_by_month, layout.totals, f"{layout.checkpoints}/merge")
         return publish_from_totals(spark, layout.totals, metadata_path, layout.result, top_n)
     finally:

@@ -39,6 +39,23 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, or an empty frame of ``schema`` when nothing has been written there
+    yet (no folder, or a folder without data files, as a stream leaves before its first file)."""
+    from pyspark.errors import AnalysisException
+
+    from revtrend.sources import fs
+
+    if fs.exists(spark, path):
+        try:
+            df = spark.read.parquet(path)
+            df.schema
+            return df
+        except AnalysisException:
+            pass
+    return spark.createDataFrame([], schema)
+
+
 def load_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review records as parsed from the review feed, duplicates and all."""
     return read_table(spark, table_path(data_dir, RAW_REVIEWS), RAW_REVIEWS_SCHEMA)

@@ -128,3 +128,23 @@ def test_review_ingest_adds_event_time_and_corrupt_text(spark, scratch_dir):
     got = {(r.reviewerID, r.overall, r.reviewTimestamp, r._corrupt_record is not None) for r in spark.read.parquet(f"{scratch_dir}/out").collect()}
     ts = dt.datetime(2009, 9, 13)
     assert got == {("R1", 5.0, ts, False), ("R2", None, ts, True), (None, None, None, True)}
+
+
+def test_refresh_with_an_empty_first_delivery(spark, scratch_dir):
+    from revtrend.plans.jobs import refresh_top_categories
+
+    reviews_src, meta_src = os.path.join(scratch_dir, "r"), os.path.join(scratch_dir, "m")
+    os.makedirs(reviews_src)
+    os.makedirs(meta_src)
+    write_gz(os.path.join(meta_src, "m1.json.gz"), METADATA_LINES)
+    first = refresh_top_categories(spark, reviews_src, meta_src, f"{scratch_dir}/work")
+    assert first.count() == 0
+    # Made-up review lines for the test.
+    write_gz(
+        os.path.join(reviews_src, "r1.json.gz"),
+        ['{"reviewerID": "R1", "asin": "a", "overall": 4.0, "unixReviewTime": 1252800000}',
+         '{"reviewerID": "R2", "asin": "a", "overall": 2.0, "unixReviewTime": 1252800000}',
+         '{"reviewerID": "R2", "asin": "a", "overall": 2.0, "unixReviewTime": 1252800000}'],
+    )
+    second = {tuple(r) for r in refresh_top_categories(spark, reviews_src, meta_src, f"{scratch_dir}/work").collect()}
+    assert second == {(2009, 9, "x", 1, 3.0), (2009, 9, "y", 1, 3.0)}
