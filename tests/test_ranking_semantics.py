@@ -34,6 +34,7 @@ def rows(df):
 
 @pytest.fixture()
 def original(spark):
+    # Two made-up reviews and products with filler text.
     r1 = review("reviewer1", "asin1", 5.0, 1252800000, "x", (4, 5))
     r2 = review("reviewer2", "asin2", 4.0, 1252800000, "y", (3, 4))
     m1 = product("asin1", [["category_1", "category_2"]], "title1", 10.0, "brand1")
@@ -88,6 +89,7 @@ FEB = 1580515200
 
 @pytest.fixture()
 def edge_tables(spark):
+    # Made-up reviews and products covering copies, nulls, unknown products and month edges.
     reviews = spark.createDataFrame(
         [
             review("u1", "A", 5.0, JAN),
