@@ -148,3 +148,13 @@ def test_refresh_with_an_empty_first_delivery(spark, scratch_dir):
     )
     second = {tuple(r) for r in refresh_top_categories(spark, reviews_src, meta_src, f"{scratch_dir}/work").collect()}
     assert second == {(2009, 9, "x", 1, 3.0), (2009, 9, "y", 1, 3.0)}
+
+
+def test_inference_widens_mistyped_fields(spark, sf001):
+    from revtrend.plans.feeds import run_json_schema_inference
+
+    got = {(r.feed, r.field): (r.inferred_type, r.declared_type, r.matches) for r in run_json_schema_inference(spark, sf001).collect()}
+    assert got[("review", "overall")] == ("string", "double", False)
+    assert got[("metadata", "price")] == ("string", "double", False)
+    assert got[("review", "unixReviewTime")] == ("bigint", "bigint", True)
+    assert got[("metadata", "categories")][2]
