@@ -11,66 +11,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtrend.operators.joins import spread_join
 from revtrend.session import ensure_checkpoint_dir
 
-def _both_ways(u: str, v: str) -> F.Column:
-    """Both directions of an edge, for one explode instead of a self-union."""
-    return F.explode(F.array(F.struct(F.col(u).alias("u"), F.col(v).alias("v")), F.struct(F.col(v).alias("u"), F.col(u).alias("v"))))
 
+def _links(edges: DataFrame) -> DataFrame:
+    """Distinct links ``high, low`` between different nodes, whatever way round they were given."""
+    pairs = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+    return pairs.where(F.col("high") != F.col("low")).distinct()
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    both = edges.where(F.col("src") != F.col("dst")).select(_both_ways("src", "dst").alias("e"))
-    return both.select("e.u", "e.v").distinct()
 
+def _large_star(links: DataFrame) -> DataFrame:
+    """Each node links its larger neighbours to the smallest node of its closed neighbourhood."""
+    ends = F.explode(F.array(F.struct(F.col("low").alias("low"), F.col("low").alias("near")), F.struct(F.col("high").alias("low"), F.col("low").alias("near"))))
+    smallest = links.select(ends.alias("e")).select("e.*").groupBy("low").agg(F.min("near").alias("root"))
+    return spread_join(links, smallest, "low").select("high", F.col("root").alias("low")).distinct()
 
-def _large_star(e: DataFrame) -> DataFrame:
-    """Each node links its larger neighbours to the smallest id of its closed neighbourhood."""
-    sym = e.select(_both_ways("u", "v").alias("e")).select("e.u", "e.v")
-    m = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return sym.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
-
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame) -> DataFrame:
     """Each node links itself and its smaller neighbours to the smallest of them."""
-    down = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    m = down.groupBy("u").agg(F.min("v").alias("m"))
-    pairs = F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct(F.col("u").alias("u"), F.col("m").alias("v")))
-    linked = down.join(m, "u").select(F.explode(pairs).alias("e")).select("e.u", "e.v")
-    return linked.where(F.col("u") != F.col("v")).distinct()
+    smallest = links.groupBy("high").agg(F.min("low").alias("root"))
+    ends = F.explode(F.array("high", "low"))
+    joined = spread_join(links, smallest, "high").select(ends.alias("high"), F.col("root").alias("low"))
+    return joined.where(F.col("high") != F.col("low")).distinct()
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def _mark(links: DataFrame) -> tuple:
+    """Row count and order-free hashes: equal for equal sets of links."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low")), F.sum(F.hash("low", "high").cast("long"))).first())
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``node, component`` where component is the smallest node id of its connected component.
 
     The alternating large-star / small-star rounds (Kiveris et al., 2014) shrink every component
-    to a star around its smallest id in O(log^2 n) rounds; no round collects a component into
-    one task, and a high-degree node is a hot key only for partially aggregated ``min`` and for
-    a join that adaptive execution can split.
+    to a star around its smallest id in O(log^2 n) rounds. No round collects a component into
+    one task: the minimum of a much linked node is aggregated partially, and the joins on it
+    can be split.
     """
     ensure_checkpoint_dir(spark)
-    current = _undirected(edges).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current))
-        nxt = nxt.checkpoint()
-        done = _same(nxt, current)
-        current = nxt
-        if done:
+    current = _links(edges).checkpoint()
+    mark = _mark(current)
+    for _ in range(max_rounds if mark[0] else 0):
+        current = _small_star(_large_star(current)).checkpoint()
+        before, mark = mark, _mark(current)
+        if mark == before:
             break
     else:
-        raise RuntimeError("connected components did not converge")
-    pointer = current.groupBy("u").agg(F.min("v").alias("m"))
-    labelled = nodes.select(F.col("node")).distinct().join(pointer, F.col("node") == F.col("u"), "left")
-    return labelled.select("node", F.coalesce(F.least(F.col("m"), F.col("node")), F.col("node")).alias("component"))
+        if mark[0]:
+            raise RuntimeError("connected components did not converge")
+    roots = current.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
+    labelled = spread_join(nodes.select("node").distinct(), roots, "node", "left")
+    return labelled.select("node", F.coalesce("root", "node").alias("component"))
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
     """Add ``size``: nodes per component, by aggregation and a join rather than one big window."""
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return components.join(sizes, "component").select("node", "component", "size")
+    return spread_join(components, sizes, "component").select("node", "component", "size")
 
 
 def pagerank(
@@ -104,7 +102,7 @@ def pagerank(
     for _ in range(max_rounds):
         dangling = ranks.where(F.col("out") == 0).agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("mass"))
         sent = ranks.where(F.col("out") > 0).select(F.col("node").alias("src"), (F.col("score") / F.col("out")).alias("share"))
-        received = links.join(sent, "src").groupBy("dst").agg(F.sum("share").alias("received"))
+        received = spread_join(links, sent, "src").groupBy("dst").agg(F.sum("share").alias("received"))
         new_score = F.lit(base) + F.lit(damping) * (F.coalesce(F.col("received"), F.lit(0.0)) + dangling.scalar() / F.lit(float(n)))
         nxt = ranks.join(received, F.col("node") == F.col("dst"), "left").select(
             "node", "out", new_score.alias("score"), F.col("score").alias("previous")
@@ -114,4 +112,6 @@ def pagerank(
         ranks = nxt.drop("previous")
         if change is not None and change < tolerance:
             break
+    else:
+        raise RuntimeError(f"scores still changed by more than {tolerance} after {max_rounds} rounds")
     return ranks.select("node", "score")

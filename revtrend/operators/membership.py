@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revtrend.operators.joins import spread_join
+
 
 def flag_membership(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: true when ``df[key]`` equals some non-null ``keys[key]``.
@@ -14,4 +16,4 @@ def flag_membership(df: DataFrame, keys: DataFrame, key: str, flag: str) -> Data
     A null key is never a member.
     """
     present = keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    return df.join(present, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return spread_join(df, present, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
