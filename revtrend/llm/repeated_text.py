@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,19 +32,24 @@ from revtrend.llm.corpus import load_documents, stored, texts
 from revtrend.operators.joins import spread_join
 from revtrend.session import ensure_checkpoint_dir
 
-ANCHOR = 64
+ANCHOR = 32
 #: Windows in a piece after the first and the second cut.
 WIDTHS = (24, 1)
 STARTS_AT_ONCE = 1 << 20
 PLACE_BITS = np.uint64((1 << 24) - 1)
 FACTOR = 0x9E3779B97F4A7C15
-PIECE = "anchor long, hash long, digest binary, place long, first long, last long"
+PIECE = "anchor long, hash long, key long, place long, first long, last long"
 
 
 def signed(number: int) -> int:
     return number - (1 << 64) if number >> 63 else number
 
 
+def text_key(text: bytes) -> int:
+    """64 bits that stand for a whole text; copies share them."""
+    return int.from_bytes(hashlib.md5(text).digest()[:8], "little", signed=True)
+
+
 def _powers(factor: int, count: int) -> np.ndarray:
     powers = np.full(count, factor, dtype=np.uint64)
     powers[0] = 1
@@ -87,28 +93,40 @@ class Anchors:
 
 
 def sketch(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, digest, n_bytes, sha256, pieces`` of each row of ``docs``."""
+    """``doc_id, key, n_bytes, sha256, pieces`` of each row of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors = Anchors(length)
         for batch in batches:
             for rows in range(0, batch.num_rows, 500):
                 part = batch.slice(rows, 500)
-                found, offsets, digests, sums, sizes = [], [0], [], [], []
+                found, offsets, keys, sums, sizes = [], [0], [], [], []
                 for text in texts(part.column("text")):
                     for anchor, place, first, last in anchors.pieces(text):
                         found.append((anchor, signed(xxhash.xxh3_64_intdigest(text[first : last + length])), place, first, last))
                     offsets.append(len(found))
-                    digests.append(hashlib.md5(text).digest())
+                    keys.append(text_key(text))
                     sums.append(hashlib.sha256(text).hexdigest())
                     sizes.append(len(text))
                 fields = np.array(found, dtype=np.int64).reshape(-1, 5).T.copy()
                 pieces = pa.StructArray.from_arrays(list(map(pa.array, fields)), ["anchor", "hash", "place", "first", "last"])
-                columns = [part.column("doc_id"), pa.array(digests), pa.array(sizes), pa.array(sums), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "n_bytes", "sha256", "pieces"])
+                columns = [part.column("doc_id"), pa.array(keys), pa.array(sizes), pa.array(sums), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "n_bytes", "sha256", "pieces"])
 
     piece = "array<struct<anchor:long,hash:long,place:long,first:long,last:long>>"
-    return docs.mapInArrow(run, f"doc_id long, digest binary, n_bytes long, sha256 string, pieces {piece}")
+    return docs.mapInArrow(run, f"doc_id long, key long, n_bytes long, sha256 string, pieces {piece}")
+
+
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """``row, key, text`` of each row of ``docs``: its ``doc_id``, 0 for null, and the text compressed."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            found = texts(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(list(map(text_key, found)), pa.int64()), pa.array(list(map(pack, found)), pa.binary())], ["row", "key", "text"])
+
+    return docs.select(F.coalesce("doc_id", F.lit(0)).alias("row"), "text").mapInArrow(run, "row long, key long, text binary")
 
 
 def cut_pieces(open_pieces: DataFrame, sources: DataFrame, length: int, width: int) -> DataFrame:
@@ -118,9 +136,10 @@ def cut_pieces(open_pieces: DataFrame, sources: DataFrame, length: int, width: i
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for row in range(batch.num_rows):
-                text, found = batch.column("text")[row].as_py(), []
+                text, found = unpack(batch.column("text")[row].as_py()), []
                 for piece in batch.column("pieces")[row].as_py():
                     place, last, seed = piece["place"], piece["last"], piece["anchor"] & (1 << 64) - 1
                     while last >= piece["first"]:
@@ -132,18 +151,19 @@ def cut_pieces(open_pieces: DataFrame, sources: DataFrame, length: int, width: i
                         found.append((signed(shared), signed(whole), place, first, last))
                         last = first - 1
                 anchor, hashes, place, first, last = map(pa.array, np.array(found, dtype=np.int64).reshape(-1, 5).T.copy())
-                digest = pa.array([batch.column("digest")[row].as_py()] * len(found), pa.binary())
-                yield pa.RecordBatch.from_arrays([anchor, hashes, digest, place, first, last], ["anchor", "hash", "digest", "place", "first", "last"])
+                key = pa.array([batch.column("key")[row].as_py()] * len(found), pa.int64())
+                yield pa.RecordBatch.from_arrays([anchor, hashes, key, place, first, last], ["anchor", "hash", "key", "place", "first", "last"])
 
-    by_text = open_pieces.groupBy("digest").agg(F.collect_list(F.struct("anchor", "place", "first", "last")).alias("pieces"))
-    return sources.join(by_text, "digest").select("digest", "text", "pieces").mapInArrow(run, PIECE).distinct()
+    by_text = open_pieces.groupBy("key").agg(F.collect_list(F.struct("anchor", "place", "first", "last")).alias("pieces"))
+    return sources.join(by_text, "key").select("key", "text", "pieces").mapInArrow(run, PIECE).distinct()
 
 
 def compare_pieces(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pieces that occur again as a whole, as ``digest, first, last``, and those still open: one
+    """The pieces that occur again as a whole, as ``key, first, last``, and those still open: one
     of each kind where different pieces share an anchor."""
-    kinds = pieces.groupBy("anchor", "hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("digest", "place", "first", "last")).alias("one")).checkpoint()
-    repeated = spread_join(pieces, kinds.where("n > 1").select("anchor", "hash"), ["anchor", "hash"]).select("digest", "first", "last")
+    kinds = pieces.groupBy("anchor", "hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "place", "first", "last")).alias("one"))
+    kinds = stored(kinds, "text-pieces")
+    repeated = spread_join(pieces, kinds.where("n > 1").select("anchor", "hash"), ["anchor", "hash"]).select("key", "first", "last")
     several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
     return repeated, spread_join(kinds, several, "anchor").select("anchor", "one.*")
 
@@ -178,34 +198,30 @@ def remove_repeated(spark: SparkSession, docs: DataFrame, length: int = 400) ->
     ensure_checkpoint_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     sketches = stored(sketch(docs, length), "text-sketches")
-    found = sketches.select("digest", F.explode("pieces").alias("piece")).select("piece.anchor", "piece.hash", "digest", "piece.place", "piece.first", "piece.last")
+    found = sketches.select("key", F.explode("pieces").alias("piece")).select("piece.anchor", "piece.hash", "key", "piece.place", "piece.first", "piece.last")
     shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    pieces = spread_join(found, shared, "anchor").checkpoint()
+    pieces = stored(spread_join(found, shared, "anchor"), "shared-pieces")
 
     # One text of each kind that holds a shared anchor is read again, and only those.
-    touched = pieces.select("digest").distinct()
-    row_key = F.coalesce("doc_id", F.lit(0))
-    readers = spread_join(sketches.select("digest", row_key.alias("row")), touched, "digest").groupBy("digest").agg(F.min("row").alias("row"))
-    sources = stored(
-        docs.select(row_key.alias("row"), F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest"), F.col("text").cast("binary").alias("text"))
-        .join(readers, ["row", "digest"])
-        .select("digest", "text"),
-        "shared-texts",
-    )
+    touched = pieces.select("key").distinct()
+    rows = sketches.select("key", F.coalesce("doc_id", F.lit(0)).alias("row"))
+    readers = spread_join(rows, touched, "key").groupBy("key").agg(F.min("row").alias("row"))
+    sources = stored(packed_texts(docs).join(readers, ["row", "key"]).select("key", "text"), "shared-texts")
     repeated, still_open = compare_pieces(pieces)
     for width in WIDTHS:
-        again, still_open = compare_pieces(cut_pieces(still_open, sources, length, width).checkpoint())
+        again, still_open = compare_pieces(stored(cut_pieces(still_open, sources, length, width), "cut-pieces"))
         repeated = repeated.unionByName(again)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            rows = [_without(t, w, length) for t, w in zip(batch.column("text").to_pylist(), batch.column("windows").to_pylist())]
+            rows = [_without(unpack(t), w, length) for t, w in zip(batch.column("text").to_pylist(), batch.column("windows").to_pylist())]
             columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 3, [pa.int64(), pa.int64(), pa.string()])]
-            yield pa.RecordBatch.from_arrays([batch.column("digest"), *columns], ["digest", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), *columns], ["key", "n_removed", "n_spans", "kept"])
 
-    windows = repeated.distinct().groupBy("digest").agg(F.collect_list(F.struct("first", "last")).alias("windows"))
-    changed = sources.join(windows, "digest").select("digest", "text", "windows").mapInArrow(cut, "digest binary, n_removed long, n_spans long, kept string")
-    return spread_join(sketches.drop("pieces"), changed.dropDuplicates(["digest"]), "digest", "left").select(
+    windows = repeated.distinct().groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("windows"))
+    changed = sources.join(windows, "key").select("key", "text", "windows").mapInArrow(cut, "key long, n_removed long, n_spans long, kept string")
+    return spread_join(sketches.drop("pieces"), changed.dropDuplicates(["key"]), "key", "left").select(
         "doc_id",
         "n_bytes",
         F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
