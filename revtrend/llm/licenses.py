@@ -74,7 +74,7 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
 def notices(text: str, templates: dict[str, list[str]], coverage: float) -> list[tuple[str, int, int, float]]:
     """``name, start, end, coverage`` of each notice in ``text``, in characters and in order.
 
-    Around each cue word the best covered template wins, the longer one if equal.
+    Around each cue word the best covered template that has it wins, the longer one if equal.
     """
     found: list[tuple[str, int, int, float]] = []
     words: list[re.Match] = []
@@ -89,9 +89,10 @@ def notices(text: str, templates: dict[str, list[str]], coverage: float) -> list
         middle = next((i for i, w in enumerate(words) if w.end() > cue.start()), len(words))
         best = (0.0, 0, None)
         for name, template in templates.items():
-            near = words[max(0, middle - len(template)) : middle + len(template)]
+            first = max(0, middle - len(template))
+            near = words[first : middle + len(template)]
             pairs = align([w[0].lower() for w in near], template)
-            if pairs and pairs[-1][0] - pairs[0][0] < 1.5 * len(template):
+            if any(first + i == middle for i, _ in pairs) and pairs[-1][0] - pairs[0][0] < 1.5 * len(template):
                 best = max(best, (len(pairs) / len(template), len(template), (name, near[pairs[0][0]].start(), near[pairs[-1][0]].end())), key=lambda x: x[:2])
         if best[2] and best[0] >= coverage:
             found.append((*best[2], best[0]))

@@ -3,7 +3,8 @@
 Of all ways to reach each source's target number of words, the one that distorts the corpus
 least, measured by relative entropy per word, multiplies every document of a source by
 ``exp(multiplier)``. The multipliers solve a convex dual problem by Newton steps. Rates are then
-rounded into whole copies so that each source ends within about one short document of its target.
+rounded into whole copies, the longest documents first, so that each source ends about one short
+document from its target. Only a document longer than the rest of its source can leave more.
 """
 
 from __future__ import annotations

@@ -37,7 +37,7 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.01, rounds: int = 12) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, rounds: int = 12) -> np.ndarray:
     """Ridge logistic regression by Newton steps; the last weight is the intercept."""
     x = np.column_stack([x, np.ones(len(x))])
     ridge = np.full(x.shape[1], penalty)
@@ -90,13 +90,13 @@ def fit_chain(names: list[bytes], held: list[list[int]], labels: np.ndarray, fol
 
 
 def train_chain(
-    spark: SparkSession, docs: DataFrame, labels: DataFrame, chain: list[str], max_rows: int = 10_000, signs_per_label: int = 400
+    spark: SparkSession, docs: DataFrame, labels: DataFrame, chain: list[str], max_rows: int = 10_000, signs_per_label: int = 300
 ) -> Chain:
     """Fit a chain for the 0/1 columns ``chain`` of ``labels(doc_id, ...)`` on at most ``max_rows``
     labelled documents, taken in the order of a hash of ``doc_id``.
 
     For each label the ``signs_per_label`` signs are used whose share of documents differs most
-    between rows with and without it. Rows with a null label or without a document are left
+    between rows with and without it, measured by how much such a share varies by chance. Rows with a null label or without a document are left
     out; without any labelled row every probability is one half.
     """
     ensure_checkpoint_dir(spark)
@@ -117,7 +117,8 @@ def train_chain(
     for c in chain:
         with_label, without = totals[c] or 0, totals["n"] - (totals[c] or 0)
         if with_label and without:
-            gap = F.abs(F.col(c) / with_label - (F.col("n") - F.col(c)) / without)
+            share = (F.col("n") + 1) / (totals["n"] + 2)
+            gap = F.abs(F.col(c) / with_label - (F.col("n") - F.col(c)) / without) / F.sqrt(share * (1 - share))
             names += [bytes(r["sign"]) for r in counts.orderBy(F.desc(gap), "sign").limit(signs_per_label).select("sign").collect()]
     names = sorted(set(names))
     known = {s: i for i, s in enumerate(names)}
@@ -133,7 +134,7 @@ def train_chain(
     return fit_chain(names, table.column("held").to_pylist(), np.column_stack([table.column(c).to_numpy() for c in chain]))
 
 
-def score_documents(spark: SparkSession, docs: DataFrame, model: Chain, chain: list[str], threshold: float = 0.1) -> DataFrame:
+def score_documents(spark: SparkSession, docs: DataFrame, model: Chain, chain: list[str], threshold: float = 0.2) -> DataFrame:
     """``doc_id``, a probability ``p_<label>`` for each label of the chain, and ``rejected``: the last
     one is at least ``threshold``. One row per row of ``docs(doc_id, text)``; null text is empty."""
     shared = spark.sparkContext.broadcast(model)
