@@ -24,9 +24,17 @@ def epoch_to_timestamp(epoch_seconds: Column | str) -> Column:
     return _col(epoch_seconds).cast("timestamp")
 
 
+#: Seconds that a timestamp can hold, less two days so that a zone's offset still fits.
+LAST_SECOND = (1 << 63) // 1_000_000 - 2 * SECONDS_PER_DAY
+
+
 def civil_date(epoch_seconds: Column | str, zone: str = "UTC") -> Column:
-    """The calendar date of an epoch instant in ``zone`` (daylight saving included)."""
+    """The calendar date of an epoch instant in ``zone`` (daylight saving included).
+
+    Values beyond the timestamp range, such as microseconds, count as its first or last days.
+    """
     e = _col(epoch_seconds)
+    e = F.when(e.isNotNull(), F.least(F.greatest(e, F.lit(-LAST_SECOND)), F.lit(LAST_SECOND)))
     if zone.upper() != "UTC":
         e = F.unix_seconds(F.from_utc_timestamp(e.cast("timestamp"), zone))
     days = F.floor(e / F.lit(SECONDS_PER_DAY)).cast("int")

@@ -42,6 +42,11 @@ LANDED_REVIEW_SCHEMA = with_corrupt_column(REVIEW_SCHEMA)
 TOTALS_SCHEMA = "asin string, year int, month int, reviews bigint, rated bigint, rating_sum double"
 
 
+def _dated(table: DataFrame) -> DataFrame:
+    """``table`` with integer ``year`` and ``month``, also where every stored month is null."""
+    return table.withColumns({c: F.col(c).cast("int") for c in MONTH_COLUMNS})
+
+
 def _in_months(months: list[tuple]) -> Column:
     """True for rows whose (year, month) is one of ``months``; the null month included."""
     terms = [F.col("year").eqNullSafe(F.lit(y)) & F.col("month").eqNullSafe(F.lit(m)) for y, m in months]
@@ -59,12 +64,12 @@ def merge_batch(spark: SparkSession, batch: DataFrame, dedup_path: str, totals_p
             return
         touched = _in_months(months)
         if fs.exists(spark, dedup_path):
-            stored = read_table(spark, dedup_path).where(touched).select(*new.columns)
+            stored = _dated(read_table(spark, dedup_path)).where(touched).select(*new.columns)
             additions = new.subtract(stored)
         else:
             additions = new
         additions.write.mode("append").partitionBy(*MONTH_COLUMNS).parquet(dedup_path)
-        rows = read_table(spark, dedup_path).where(touched & F.col("asin").isNotNull())
+        rows = _dated(read_table(spark, dedup_path)).where(touched & F.col("asin").isNotNull())
         totals = rows.groupBy("asin", *MONTH_COLUMNS).agg(
             F.count(F.lit(1)).alias("reviews"),
             F.count("overall").alias("rated"),
@@ -98,7 +103,7 @@ def rank_from_totals(totals: DataFrame, metadata: DataFrame, top_n: int = 5) ->
 
 def publish_from_totals(spark: SparkSession, totals_path: str, metadata_path: str, result_path: str, top_n: int = 5) -> DataFrame:
     """Rank from the stored totals and deduplicated product table, and swap in the result as one file."""
-    totals = read_or_empty(spark, totals_path, TOTALS_SCHEMA)
+    totals = _dated(read_or_empty(spark, totals_path, TOTALS_SCHEMA))
     result = rank_from_totals(totals, read_or_empty(spark, metadata_path, METADATA_SCHEMA), top_n)
     replace_table(spark, single_file_output(result), result_path)
     return read_table(spark, result_path)

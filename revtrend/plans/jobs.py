@@ -7,6 +7,9 @@ swapping it in, so a failed run leaves the previous result in place.
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,21 +92,30 @@ def deduplicate_landed(
     return spark.createDataFrame([(c.table, c.rows_before, c.rows_after) for c in counts], COUNTS_SCHEMA)
 
 
-def deduplicate_tables(spark: SparkSession, reviews_path: str, metadata_path: str, target_dir: str, **kw) -> DataFrame:
-    """Rewrite the landed tables at the two paths as deduplicated tables under ``target_dir``."""
+def deduplicate_tables(
+    spark: SparkSession, reviews_path: str, metadata_path: str, target_dir: str, allow_missing: bool = False, **kw
+) -> DataFrame:
+    """Rewrite the landed tables at the two paths as deduplicated tables under ``target_dir``.
+
+    A missing table is an error, unless ``allow_missing`` says that nothing may have landed yet.
+    """
+    read = read_or_empty if allow_missing else lambda session, path, _: read_table(session, path)
     paths = dedup_paths(target_dir)
     _require_distinct_paths(spark, [reviews_path, metadata_path], [paths.reviews, paths.metadata])
-    reviews = read_or_empty(spark, reviews_path, with_corrupt_column(REVIEW_SCHEMA))
-    metadata = landed_metadata(read_or_empty(spark, metadata_path, METADATA_SCHEMA))
+    reviews = read(spark, reviews_path, with_corrupt_column(REVIEW_SCHEMA))
+    metadata = landed_metadata(read(spark, metadata_path, METADATA_SCHEMA))
     return deduplicate_landed(spark, reviews, metadata, target_dir, **kw)
 
 
 def publish_top_categories(spark: SparkSession, dedup_dir: str, result_path: str, top_n: int = 5) -> DataFrame:
-    """Rank the deduplicated tables under ``dedup_dir`` and replace the result table with one file."""
+    """Rank the deduplicated tables under ``dedup_dir`` and replace the result table with one file.
+
+    A missing table is an error, and the published result stays as it is.
+    """
     paths = dedup_paths(dedup_dir)
     _require_distinct_paths(spark, [paths.reviews, paths.metadata], [result_path])
-    reviews = check_schema(read_or_empty(spark, paths.reviews, REVIEW_SCHEMA), REVIEW_SCHEMA)
-    metadata = check_schema(read_or_empty(spark, paths.metadata, METADATA_SCHEMA), METADATA_SCHEMA)
+    reviews = check_schema(read_table(spark, paths.reviews), REVIEW_SCHEMA)
+    metadata = check_schema(read_table(spark, paths.metadata), METADATA_SCHEMA)
     result = top_category_ratings(reviews, product_categories(metadata), top_n)
     replace_table(spark, single_file_output(result), result_path)
     return read_table(spark, result_path)
@@ -146,6 +158,33 @@ class RefreshLayout:
         return f"{self.root}/_refresh.lock"
 
 
+@contextmanager
+def held_lock(spark: SparkSession, path: str, renew_seconds: float = 60, expires_seconds: float = 600) -> Iterator[None]:
+    """Hold the lock file at ``path``, renewing it; raise ``OverlappingRun`` if another run holds it.
+
+    A lock that was not renewed for ``expires_seconds`` belongs to a dead run and is taken over.
+    """
+    if not fs.create_marker(spark, path):
+        age = fs.age_seconds(spark, path)
+        if age is not None and age < expires_seconds:
+            raise OverlappingRun(f"another run renewed {path} {age:.0f} seconds ago")
+        fs.renew_marker(spark, path)
+    done = threading.Event()
+
+    def renew() -> None:
+        while not done.wait(renew_seconds):
+            fs.renew_marker(spark, path)
+
+    keeper = threading.Thread(target=renew, daemon=True)
+    keeper.start()
+    try:
+        yield
+    finally:
+        done.set()
+        keeper.join()
+        fs.delete(spark, path)
+
+
 def refresh_top_categories(
     spark: SparkSession,
     review_source: str,
@@ -162,26 +201,23 @@ def refresh_top_categories(
     refreshed; otherwise the whole landed history is deduplicated again. The product table is
     deduplicated whole, the ranking is computed, and the result is swapped in only after every
     step has succeeded. A lock file keeps two refreshes of the same work directory from
-    overlapping.
+    overlapping; a running refresh renews it, and one that was killed blocks later runs only
+    until its lock expires.
     """
     from revtrend.plans.incremental import merge_landed_reviews, publish_from_totals
 
     layout = RefreshLayout(work_dir.rstrip("/"))
-    if not fs.create_marker(spark, layout.lock):
-        raise OverlappingRun(f"a refresh of {work_dir} is already running")
-    try:
+    with held_lock(spark, layout.lock):
         ingest_reviews(spark, review_source, layout.landed_reviews, f"{layout.checkpoints}/reviews")
         ingest_metadata(spark, metadata_source, layout.landed_metadata, f"{layout.checkpoints}/metadata")
         if not incremental:
-            deduplicate_tables(spark, layout.landed_reviews, layout.landed_metadata, layout.dedup)
+            deduplicate_tables(spark, layout.landed_reviews, layout.landed_metadata, layout.dedup, allow_missing=True)
             return publish_top_categories(spark, layout.dedup, layout.result, top_n)
         metadata_path = dedup_paths(layout.dedup).metadata
         landed = read_or_empty(spark, layout.landed_metadata, METADATA_SCHEMA)
         _write_deduplicated(landed_metadata(landed), "metadata", metadata_path, None)
         merge_landed_reviews(spark, layout.landed_reviews, layout.reviews_by_month, layout.totals, f"{layout.checkpoints}/merge")
         return publish_from_totals(spark, layout.totals, metadata_path, layout.result, top_n)
-    finally:
-        fs.delete(spark, layout.lock)
 
 
 def merge_new_reviews(spark: SparkSession, table_path: str, new_reviews: DataFrame) -> DataFrame:

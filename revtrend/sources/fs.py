@@ -22,6 +22,20 @@ def create_marker(spark: SparkSession, path: str) -> bool:
     return bool(fs.createNewFile(p))
 
 
+def renew_marker(spark: SparkSession, path: str) -> None:
+    """Write the empty file anew, which sets its modification time."""
+    fs, p, _ = _fs(spark, path)
+    fs.create(p, True).close()
+
+
+def age_seconds(spark: SparkSession, path: str) -> float | None:
+    """Seconds since the file was last written; None if it is gone."""
+    fs, p, jvm = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    return (jvm.System.currentTimeMillis() - fs.getFileStatus(p).getModificationTime()) / 1000
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a path this process created earlier in the same run."""
     fs, p, _ = _fs(spark, path)

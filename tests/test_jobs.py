@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from revtrend.plans import jobs
 from revtrend.plans.jobs import deduplicate_landed, deduplicate_tables, merge_new_reviews, publish_top_categories
 from revtrend.plans.report import latest_ratings, ratings_report
 from revtrend.plans.reviews import dedup_reviews
@@ -125,3 +126,31 @@ def test_incremental_merge_equals_full_recompute(spark, odd_dir, scratch_dir):
     want = spark_rows(top_category_ratings(dedup_review_records(load_raw_reviews(spark, odd_dir)), product_categories(metadata)))
     assert got == want
     assert spark.read.parquet(dedup).count() == dedup_reviews(load_raw_reviews(spark, odd_dir)).count()
+
+
+def test_a_missing_table_leaves_the_published_result(spark, scratch_dir):
+    from pyspark.errors import AnalysisException
+
+    result = f"{scratch_dir}/result"
+    spark.createDataFrame([(2020, 1, "x")], "year int, month int, category string").write.parquet(result)
+    with pytest.raises(AnalysisException):
+        jobs.publish_top_categories(spark, f"{scratch_dir}/mistyped", result)
+    with pytest.raises(AnalysisException):
+        jobs.deduplicate_tables(spark, f"{scratch_dir}/a", f"{scratch_dir}/b", f"{scratch_dir}/c")
+    assert [tuple(r) for r in spark.read.parquet(result).collect()] == [(2020, 1, "x")]
+
+
+def test_a_dead_lock_is_taken_over_and_a_live_one_is_not(spark, scratch_dir):
+    import time
+
+    path = f"{scratch_dir}/lock"
+    with jobs.held_lock(spark, path, renew_seconds=0.2):
+        time.sleep(1.5)
+        with pytest.raises(jobs.OverlappingRun):
+            with jobs.held_lock(spark, path, expires_seconds=1.2):
+                pass
+    open(path, "w").close()
+    time.sleep(1.1)
+    with jobs.held_lock(spark, path, expires_seconds=1):
+        pass
+    assert not os.path.exists(path)

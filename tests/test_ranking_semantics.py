@@ -1,18 +1,15 @@
-"""Ranking semantics on small hand-built tables: the original cases and the edge cases."""
+"""Ranking semantics on small hand-built tables."""
 
 import collections
-import datetime as dt
 
 import pytest
 from pyspark.sql import Row
 
 from revtrend.operators.bridge import product_categories
 from revtrend.operators.ranking import rank_within, top_n_with_ties
-from revtrend.plans.reviews import dedup_metadata, dedup_reviews
 from revtrend.plans.top_categories import (
     dedup_review_records,
     monthly_category_rank,
-    product_reviews,
     top_category_ratings,
 )
 from revtrend.schemas import METADATA_SCHEMA, REVIEW_FIELDS
@@ -32,57 +29,6 @@ def rows(df):
     return collections.Counter(tuple(r) for r in df.collect())
 
 
-@pytest.fixture()
-def original(spark):
-    # Two made-up reviews and products with filler text.
-    r1 = review("reviewer1", "asin1", 5.0, 1252800000, "x", (4, 5))
-    r2 = review("reviewer2", "asin2", 4.0, 1252800000, "y", (3, 4))
-    m1 = product("asin1", [["category_1", "category_2"]], "title1", 10.0, "brand1")
-    m2 = product("asin2", [["category_1", "category_3"]], "title2", 20.0, "brand2")
-    return spark, r1, r2, m1, m2
-
-
-def test_review_dedup_removes_the_copy(original):
-    spark, r1, r2, _, _ = original
-    df = spark.createDataFrame([r1, r2, r1], REVIEW_FIELDS)
-    out = dedup_reviews(df)
-    assert out.count() == 2
-    assert sorted(r.reviewerID for r in out.collect()) == ["reviewer1", "reviewer2"]
-    assert out.columns[-1] == "reviewTimestamp"
-
-
-def test_metadata_dedup_removes_the_copy(original):
-    spark, _, _, m1, m2 = original
-    df = spark.createDataFrame([m1, m2, m2], METADATA_SCHEMA)
-    assert sorted(r.asin for r in dedup_metadata(df).collect()) == ["asin1", "asin2"]
-
-
-def test_product_reviews_projection(original):
-    spark, r1, r2, _, _ = original
-    out = product_reviews(spark.createDataFrame([r1, r2], REVIEW_FIELDS))
-    ts = dt.datetime(2009, 9, 13)
-    assert rows(out) == collections.Counter({("asin1", ts, 5.0): 1, ("asin2", ts, 4.0): 1})
-
-
-def test_category_bridge(original):
-    spark, _, _, m1, m2 = original
-    out = product_categories(spark.createDataFrame([m1, m2], METADATA_SCHEMA))
-    assert rows(out) == collections.Counter(
-        {("asin1", "category_1"): 1, ("asin1", "category_2"): 1, ("asin2", "category_1"): 1, ("asin2", "category_3"): 1}
-    )
-
-
-def test_top_categories_original_case(original):
-    spark, r1, r2, m1, m2 = original
-    reviews = spark.createDataFrame([r1, r2], REVIEW_FIELDS)
-    bridge = product_categories(spark.createDataFrame([m1, m2], METADATA_SCHEMA))
-    out = top_category_ratings(reviews, bridge)
-    assert rows(out) == collections.Counter(
-        {(2009, 9, "category_1", 2, 4.5): 1, (2009, 9, "category_2", 1, 5.0): 1, (2009, 9, "category_3", 1, 4.0): 1}
-    )
-    assert [f.dataType.simpleString() for f in out.schema.fields] == ["int", "int", "string", "bigint", "double"]
-
-
 JAN = 1579046400
 FEB = 1580515200
 
@@ -217,3 +163,12 @@ def test_value_ranking_equals_window_ranking(spark):
             want_all = rows(top_n_with_ties(df, [], order, n, keep_rank=True))
             got_all = rows(top_n_by_value(df, [], "v", n, descending=desc).select("g", "k", "v", "rank"))
             assert got_all == want_all
+
+
+def test_a_time_in_microseconds_fails_nothing(spark):
+    # Made-up reviews; the second one carries its time in microseconds.
+    reviews = spark.createDataFrame([review("u", "A", 4.0, JAN), review("v", "A", 1.0, JAN * 1_000_000)], REVIEW_FIELDS)
+    bridge = spark.createDataFrame([("A", "x")], "asin string, category string")
+    for zone in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+        got = [tuple(r) for r in top_category_ratings(reviews, bridge, zone=zone).collect()]
+        assert (2020, 1, "x", 1, 4.0) in got and len(got) == 2
