@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from revtrend.plans.feeds import feed_file_audit, quarantine_lines, review_lateness
+from revtrend.plans.feeds import feed_file_audit, quarantine_bad_lines, review_lateness
 from revtrend.sources.tables import load_feed_lines
 from revtrend.streaming.ingest import ingest_metadata, ingest_reviews
 from tests.feedparse import classify, parse
@@ -21,15 +21,23 @@ def feed_rows(data_dir):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_quarantine_matches_hand_parser(spark, which, request):
+def test_quarantine_matches_hand_parser(spark, which, request, scratch_dir):
     data_dir = request.getfixturevalue(which)
-    want = collections.Counter()
+    want, texts, clean = collections.Counter(), {}, collections.Counter()
     for line_id, feed, file_name, line_no, _, line in feed_rows(data_dir):
         status = classify(feed, line)
         if status in ("unparseable", "wrong_type"):
             want[(line_id, feed, file_name, line_no, status)] += 1
-    got = collections.Counter(tuple(r) for r in quarantine_lines(load_feed_lines(spark, data_dir)).collect())
+            texts[line_id] = line
+        elif status is None:
+            clean[feed] += 1
+    lines = load_feed_lines(spark, data_dir)
+    bad = quarantine_bad_lines(spark, lines, f"{scratch_dir}/landed", f"{scratch_dir}/quarantine")
+    got = collections.Counter(tuple(r) for r in bad.select("line_id", "feed", "file_name", "line_no", "reason").collect())
     assert got == want
+    assert {r.line_id: r.line for r in bad.collect()} == texts
+    assert spark.read.parquet(f"{scratch_dir}/landed/reviews").count() == clean["review"]
+    assert spark.read.parquet(f"{scratch_dir}/landed/metadata").count() == clean["metadata"]
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
