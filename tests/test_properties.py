@@ -147,7 +147,7 @@ def test_near_duplicates_are_verified_and_complete(spark):
         ],
         "doc_id long, text string",
     )
-    got = {(r.doc_id, r.representative) for r in near_duplicate_clusters(spark, docs, threshold=0.6).collect()}
+    got = {(r.doc_id, r.representative) for r in near_duplicate_clusters(spark, docs, threshold=0.6, width=3).collect()}
     assert got == {(2, 1), (3, 1)}
 
 
