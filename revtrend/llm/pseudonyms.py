@@ -28,7 +28,7 @@ DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 CARD = r"(?<![\d-])(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5}))(?![\d-])"
 PERSONAL = "|".join([EMAIL, ADDRESS, DATE, PHONE, CARD])
 #: Every match of PERSONAL holds one of these; most texts hold none and are not searched further.
-HINT = r"@|\d{2}"
+HINT = r"@|\d{2}|\d\.\d"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -254,6 +254,13 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert out[0].split()[1] != "70.123.182.155," and not out[2].endswith("2024-02-29")
 
 
+def test_addresses_of_single_digits_get_the_same_pseudonym_everywhere(spark):
+    # Made-up texts.
+    table = spark.createDataFrame([(0, "dns 8.8.8.8"), (1, "8.8.8.8 since 2024")], "doc_id long, text string")
+    alone, among = [r.text for r in pseudonyms.pseudonymize(table, "secret").orderBy("doc_id").collect()]
+    assert alone != "dns 8.8.8.8" and alone.split()[1] == among.split()[0]
+
+
 def test_digit_pseudonyms_are_a_permutation(spark):
     table = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     got = [r.p for r in table.select(pseudonyms.permuted_digits(F.col("d"), "k", "test").alias("p")).collect()]
