@@ -1,10 +1,10 @@
 """Replace personal data by keyed pseudonyms of the same format.
 
-Phone and card numbers, IP addresses, dates and the names in e-mail addresses are found,
-validated, and permuted among all values of their format by a Feistel network: each half of
-the value is shifted, in turn, by a keyed hash of the other half. A permutation gives equal
-values equal pseudonyms in every document and different values different ones. All of it is
-column expressions.
+Phone, card, account (IBAN) and social security numbers, IP addresses, dates in digits and the
+names in e-mail addresses are found, validated, and permuted among all values of their format by a
+Feistel network: each half of the value is shifted, in turn, by a keyed hash of the other half. A
+permutation gives equal values equal pseudonyms in every document and different values different
+ones. All of it is column expressions.
 """
 
 from __future__ import annotations
@@ -24,9 +24,24 @@ DAY_FACTORS = (189, 773)
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 PHONE = r"(?<![\d.])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
-CARD = r"(?<![\d-])(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5}))(?![\d-])"
-PERSONAL = "|".join([EMAIL, ADDRESS, DATE, PHONE, CARD])
+#: Year first or last, with the same separator twice.
+DATE = r"(?<!\d)(?<!\d[./-])(?:\d{4}(?<d>[./-])\d{1,2}\k<d>\d{1,2}|\d{1,2}(?<e>[./-])\d{1,2}\k<e>\d{4})(?![./-]?\d)"
+SOCIAL = r"(?<![\d-])(?!000|666|9)\d{3}(?<s>[ -])(?!00)\d{2}\k<s>(?!0000)\d{4}(?![\d-])"
+#: Country codes whose numbers have at most 9 or 10 digits; others have up to 12.
+NINE_DIGITS, TEN_DIGITS = "3[1-4]|41|48|351", "1|7|44|52|57|9[01]"
+COUNTRY_CODE = r"1|7|20|27|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d"
+_MORE = r"(?:(?:\(0\)|[ .()/-]){0,3}\d)"
+ABROAD = rf"(?<![\w+])(?:\+|00(?=[1-9]\d{{0,2}}[ ./(-]))(?:(?:{NINE_DIGITS}){_MORE}{{6,9}}|(?:{TEN_DIGITS}){_MORE}{{6,10}}|(?!{NINE_DIGITS}|{TEN_DIGITS})(?:{COUNTRY_CODE}){_MORE}{{6,12}})(?!\d)"
+#: Countries by the characters that follow the check digits of their account numbers.
+ACCOUNT_LENGTHS = {
+    11: "NO", 12: "BE", 14: "DK|FK|FI|FO|GL|NL|SD", 15: "MK|SI", 16: "AT|BA|EE|KZ|LT|LU|MN|XK", 17: "CH|HR|LI|LV",
+    18: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 19: "AE|GI|IL|IQ|OM|SO|TL", 20: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 21: "LY|PT|ST",
+    22: "IS|TR", 23: "BI|DJ|FR|GR|IT|MC|MR|SM", 24: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV", 25: "BR|EG|PS|QA|UA",
+    26: "JO|KW|MU|YE", 27: "MT|SC", 28: "LC", 29: "RU",
+}
+ACCOUNT = r"(?<![A-Za-z0-9])(?=[A-Z]{2}\d{2})(?:" + "|".join(rf"(?:{c})\d\d(?:[ -]?[A-Z0-9]){{{n}}}" for n, c in ACCOUNT_LENGTHS.items()) + ")(?![A-Za-z0-9])"
+CARD = r"(?<![\d-])(?:\d{13,19}|\d{4}(?<c>[ -])(?:\d{4}\k<c>\d{4}\k<c>\d{4}|\d{6}\k<c>\d{5}))(?![\d-])"
+PERSONAL = "|".join([EMAIL, ACCOUNT, ADDRESS, DATE, SOCIAL, PHONE, ABROAD, CARD])
 #: Every match of PERSONAL holds one of these; most texts hold none and are not searched further.
 HINT = r"@|\d{2}|\d\.\d"
 
@@ -110,22 +125,74 @@ def pseudonym_of_address(found: Column, key: str) -> Column:
     return F.when(F.forall(part, lambda p: p < 256), written).otherwise(found)
 
 
+def pseudonym_of_phone_abroad(found: Column, key: str) -> Column:
+    """The digits after the country code are permuted; a bracketed trunk zero is not one of them."""
+    shape = F.replace(found, F.lit("(0)"), F.lit("(\u0001)"))
+    digits = F.regexp_replace(shape, r"\D", "")
+    code = F.regexp_extract(digits, f"^(?:00)?(?:{COUNTRY_CODE})", 0)
+    moved = with_digits(shape, F.concat(code, permuted_digits(F.substring(digits, F.length(code) + 1, F.length(digits)), key, "phone")))
+    return F.replace(moved, F.lit("\u0001"), F.lit("0"))
+
+
+def pseudonym_of_social(found: Column, key: str) -> Column:
+    """A social security number becomes another that can be issued: no part is zero, and the first
+    is neither 666 nor above 899."""
+    digits = F.regexp_replace(found, r"\D", "").cast("long")
+    area, group, serial = F.floor(digits / 1_000_000), F.floor(digits / 10_000) % 100, digits % 10_000
+    moved = feistel(area - 1 - (area > 666).cast("int"), (group - 1) * 9999 + serial - 1, F.lit(898), F.lit(99 * 9999), key, "social")
+
+    def written(m: Column) -> Column:
+        parts = [(m["a"] + 1 + (m["a"] >= 665).cast("int"), 3), (F.floor(m["b"] / 9999) + 1, 2), (m["b"] % 9999 + 1, 4)]
+        return F.concat(*[F.lpad(part.cast("string"), size, "0") for part, size in parts])
+
+    return with_digits(found, let(moved, written))
+
+
+def day_number(year: Column, month: Column, day: Column) -> Column:
+    """Days since ``FIRST_DAY``; null if there is no such date in the span of the permutation."""
+    written = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    days = F.datediff(F.try_to_timestamp(written, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
+    return F.when((days >= 0) & (days < DAY_FACTORS[0] * DAY_FACTORS[1]), days)
+
+
 def pseudonym_of_date(found: Column, key: str) -> Column:
-    """A real date from 1800 to 2199 becomes another one."""
-    day = F.datediff(F.try_to_timestamp(found, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
+    """A real date from 1800 to 2199 becomes another one, the same in every layout.
+
+    With the year last, slashes mean month first and other separators day first, unless only the
+    other order gives a date.
+    """
     outer, inner = DAY_FACTORS
-    new = let(feistel(F.floor(day / inner), day % inner, F.lit(outer), F.lit(inner), key, "date"), lambda m: m["a"] * inner + m["b"])
-    moved = F.date_add(F.lit(FIRST_DAY).cast("date"), new.cast("int")).cast("string")
-    return F.when((day >= 0) & (day < outer * inner), moved).otherwise(found)
+    mark = F.regexp_extract(found, r"[./-]", 0)
 
+    def moved(days: Column) -> Column:
+        new = let(feistel(F.floor(days / inner), days % inner, F.lit(outer), F.lit(inner), key, "date"), lambda m: m["a"] * inner + m["b"])
+        return F.date_add(F.lit(FIRST_DAY).cast("date"), new.cast("int"))
 
-def pseudonym_of_email(found: Column, key: str) -> Column:
-    """Letters and digits of the name before the ``@`` are shifted within their kind."""
-    name, host = F.substring_index(found, "@", 1), F.substring_index(found, "@", -1)
-    half = F.floor(F.length(name) / 2).cast("int")
+    def written(part: Column) -> Column:
+        one_digit = found.rlike(r"(?<!\d)\d(?!\d)")
+        year_first = F.length(part[0]) == 4
+        by_month = day_number(part[2], part[0], part[1])
+        by_day = day_number(part[2], part[1], part[0])
+        month_first = F.when(mark == "/", by_month.isNotNull()).otherwise(by_day.isNull())
+        days = F.when(year_first, day_number(part[0], part[1], part[2])).when(month_first, by_month).otherwise(by_day)
+
+        def layout(date: Column) -> Column:
+            year = F.lpad(F.year(date).cast("string"), 4, "0")
+            month, day = [F.when(one_digit, n.cast("string")).otherwise(F.lpad(n.cast("string"), 2, "0")) for n in (F.month(date), F.day(date))]
+            year_last = F.when(month_first, F.concat(month, mark, day)).otherwise(F.concat(day, mark, month))
+            return F.when(year_first, F.concat(year, mark, month, mark, day)).otherwise(F.concat(year_last, mark, year))
+
+        return let(days, lambda d: F.when(d.isNotNull(), let(moved(d), layout)))
+
+    return F.coalesce(let(F.split(found, "[./-]"), written), found)
 
-    def shifted(text: Column, n: Column, other: Column) -> Column:
-        secret = F.sha2(F.concat_ws("|", F.lit(key), F.lower(host), n.cast("string"), other), 256)
+
+def shifted_characters(text: Column, key: str, kind: Column) -> Column:
+    """Permute letters and digits of ``text`` within their kind."""
+    half = F.floor(F.length(text) / 2).cast("int")
+
+    def shifted(part: Column, n: Column, other: Column) -> Column:
+        secret = F.sha2(F.concat_ws("|", F.lit(key), kind, n.cast("string"), other), 256)
 
         def move(c: Column, i: Column, digest: Column) -> Column:
             step = F.conv(F.substring(digest, 2 * (i % 32) + 1, F.lit(2)), 16, 10).cast("int")
@@ -136,24 +203,56 @@ def pseudonym_of_email(found: Column, key: str) -> Column:
             letter = F.when(c.between("a", "z"), within("a", 26)).when(c.between("A", "Z"), within("A", 26))
             return letter.when(c.between("0", "9"), within("0", 10)).otherwise(c)
 
-        return let(secret, lambda digest: F.array_join(F.transform(F.split(text, ""), lambda c, i: move(c, i, digest)), ""))
+        return let(secret, lambda digest: F.array_join(F.transform(F.split(part, ""), lambda c, i: move(c, i, digest)), ""))
 
     def turn(state: Column, n: Column) -> Column:
         a, b = state["a"], state["b"]
         return F.when(n % 2 == 0, F.struct(a.alias("a"), shifted(b, n, a).alias("b"))).otherwise(F.struct(shifted(a, n, b).alias("a"), b.alias("b")))
 
-    start = F.struct(F.substring(name, F.lit(1), half).alias("a"), F.substring(name, half + 1, F.length(name)).alias("b"))
+    start = F.struct(F.substring(text, F.lit(1), half).alias("a"), F.substring(text, half + 1, F.length(text)).alias("b"))
     moved = F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turn)
-    return let(moved, lambda m: F.concat(m["a"], m["b"], F.lit("@"), host))
+    return let(moved, lambda m: F.concat(m["a"], m["b"]))
+
+
+def pseudonym_of_email(found: Column, key: str) -> Column:
+    """Letters and digits of the name before the ``@`` are shifted within their kind."""
+    name, host = F.substring_index(found, "@", 1), F.substring_index(found, "@", -1)
+    return F.concat(shifted_characters(name, key, F.lower(host)), F.lit("@"), host)
+
+
+def remainder_97(account: Column) -> Column:
+    """Of an account number with country and check digits moved to its end; letters count from 10."""
+
+    def add(rest: Column, c: Column) -> Column:
+        return F.when(c == "", rest).when(c.between("0", "9"), (rest * 10 + F.ascii(c) - ord("0")) % 97).otherwise((rest * 100 + F.ascii(c) - ord("A") + 10) % 97)
+
+    return F.aggregate(F.split(account, ""), F.lit(0), add)
+
+
+def pseudonym_of_account(found: Column, key: str) -> Column:
+    """Country and right check digits stay; a number that fails the check is no account."""
+    plain = F.regexp_replace(found, "[ -]", "")
+    country, inner = F.substring(plain, 1, 2), F.substring(plain, F.lit(5), F.length(plain))
+
+    def written(new: Column) -> Column:
+        check = F.lpad((98 - remainder_97(F.concat(new, country, F.lit("00")))).cast("string"), 2, "0")
+        slots = F.split(F.regexp_replace(found, "[A-Z0-9]", "\u0000"), "\u0000", -1)
+        return F.array_join(F.zip_with(slots, F.split(F.concat(country, check, new), ""), lambda gap, c: F.concat(gap, F.coalesce(c, F.lit("")))), "")
+
+    valid = remainder_97(F.concat(inner, F.substring(plain, 1, 4))) == 1
+    return F.when(valid, let(shifted_characters(inner, key, F.concat(F.lit("account "), country)), written)).otherwise(found)
 
 
 def pseudonym(key: str) -> Callable[[Column], Column]:
     """The replacement of one match of ``PERSONAL``; values that fail validation stay."""
     return lambda found: (
         F.when(F.contains(found, F.lit("@")), pseudonym_of_email(found, key))
+        .when(found.rlike(f"^{ACCOUNT}$"), pseudonym_of_account(found, key))
         .when(found.rlike(f"^{ADDRESS}$"), pseudonym_of_address(found, key))
         .when(found.rlike(f"^{DATE}$"), pseudonym_of_date(found, key))
+        .when(found.rlike(f"^{SOCIAL}$"), pseudonym_of_social(found, key))
         .when(found.rlike(f"^{PHONE}$"), pseudonym_of_phone(found, key))
+        .when(found.rlike(f"^{ABROAD}$"), pseudonym_of_phone_abroad(found, key))
         .otherwise(pseudonym_of_card(found, key))
     )
 

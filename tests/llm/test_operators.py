@@ -261,6 +261,41 @@ def test_addresses_of_single_digits_get_the_same_pseudonym_everywhere(spark):
     assert alone != "dns 8.8.8.8" and alone.split()[1] == among.split()[0]
 
 
+def test_pseudonyms_of_international_formats(spark):
+    # Made-up or documentation-only personal data.
+    found = {
+        "+44 20 7946 0958": r"\+44 \d\d \d{4} \d{4}",
+        "+44 (0)20 7946 0958": r"\+44 \(0\)\d\d \d{4} \d{4}",
+        "0044 20 7946 0958": r"0044 \d\d \d{4} \d{4}",
+        "+33 6 12 34 56 78": r"\+33 \d( \d\d){4}",
+        "+4915112345678": r"\+49\d{11}",
+        "+12025550123": r"\+1\d{10}",
+        "29.02.2024": r"\d\d\.\d\d\.\d{4}",
+        "02/29/2024": r"\d\d/\d\d/\d{4}",
+        "29/02/2024": r"\d\d/\d\d/\d{4}",
+        "2024-02-29": r"\d{4}-\d\d-\d\d",
+        "1.3.2024": r"\d\d?\.\d\d?\.\d{4}",
+        "219-09-9999": r"\d{3}-\d\d-\d{4}",
+        "DE89 3704 0044 0532 0130 00": r"DE\d\d( \d{4}){4} \d\d",
+        "GB82WEST12345698765432": r"GB\d\d[A-Z]{4}\d{14}",
+        "BE68 5390 0754 7034": r"BE\d\d( \d{4}){3}",
+    }
+    kept = ["DE88 3704 0044 0532 0130 00", "000-12-3456", "666-12-3456", "31.02.2024", "version 1.2.3", "1.2.2024.5"]
+    table = spark.createDataFrame([(i, f"is {t} IN use") for i, t in enumerate([*found, *kept])], "doc_id long, text string")
+    out = [r.text[3:-7] for r in pseudonyms.pseudonymize(table, "secret").orderBy("doc_id").collect()]
+    assert out[len(found) :] == kept
+    new = dict(zip(found, out))
+    for text, shape in found.items():
+        assert new[text] != text and re.fullmatch(shape, new[text]), (text, new[text])
+    digits = [re.sub(r"\D", "", new[t].replace("(0)", ""))[-10:] for t in list(found)[:3]]
+    assert len(set(digits)) == 1
+    year, month, day = new["2024-02-29"].split("-")
+    assert [new["29.02.2024"], new["02/29/2024"], new["29/02/2024"]] == [f"{day}.{month}.{year}", f"{month}/{day}/{year}", f"{day}/{month}/{year}"]
+    for text in list(found)[-3:]:
+        plain = new[text].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
 def test_digit_pseudonyms_are_a_permutation(spark):
     table = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     got = [r.p for r in table.select(pseudonyms.permuted_digits(F.col("d"), "k", "test").alias("p")).collect()]
