@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,21 +39,33 @@ def letter_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def added_pattern(token: dict) -> str:
+    """Finds an entry of ``added_tokens``, with the white space that it takes in, as a group."""
+    text = re.escape(token["content"])
+    if token.get("single_word"):
+        text = rf"(?<!\w){text}(?!\w)"
+    return (r"\s*" if token.get("lstrip") else "") + f"({text})" + (r"\s*" if token.get("rstrip") else "")
+
+
 class WordTokens:
     """Tokenizes many texts at once, each distinct word only once.
 
     A byte-level BPE tokenizer starts afresh at a single space before a word, so the ids of a text
-    are those of its words, each with the space before it. Control tokens named in a text are
-    ordinary text.
+    are those of its words, each with the space before it. A text that names added tokens of the file,
+    such as control tokens, is cut there: they keep their ids, and what lies between is tokenized by itself.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            content = json.load(file)
+        vocabulary, added = content["model"]["vocab"], content.get("added_tokens") or []
         letters = letter_bytes()
         ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if all(c in letters for c in token)}
         self.encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        size = max(ranks.values()) + 1
+        # Of added tokens that start at the same place, the longest counts.
+        self.added = sorted((t for t in added if t["content"]), key=lambda t: -len(t["content"]))
+        self.added_pattern = re.compile("|".join(map(added_pattern, self.added))) if self.added else None
+        size = max([*ranks.values(), *(t["id"] for t in self.added)]) + 1
         self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.opens_word = np.zeros(size, dtype=bool)
         self.opens_word[[i for token, i in ranks.items() if token.startswith(b" ")]] = True
@@ -60,6 +73,14 @@ class WordTokens:
     def ids(self, text: str) -> np.ndarray:
         return self.encoding.encode_to_numpy(text).astype(self.kind) if text else np.zeros(0, dtype=self.kind)
 
+    def whole(self, text: str) -> np.ndarray:
+        """Ids of a text that may name added tokens."""
+        parts, end = [], 0
+        for match in self.added_pattern.finditer(text) if self.added_pattern else []:
+            parts += [self.ids(text[end : match.start()]), np.array([self.added[match.lastindex - 1]["id"]], dtype=self.kind)]
+            end = match.end()
+        return np.concatenate([*parts, self.ids(text[end:])])
+
     def encode(self, texts: pa.StringArray) -> list[bytes]:
         """Ids of each text; null is empty."""
         parts = pc.split_pattern(pc.fill_null(texts, ""), " ")
@@ -74,11 +95,13 @@ class WordTokens:
         placed = by_word.take(words.indices)
         ends, data = np.frombuffer(placed.buffers()[1], dtype=np.int64, count=len(index) + 1), placed.buffers()[2]
         data = data.to_pybytes() if data else b""
-        any_wide = np.logical_or.reduceat(wide[index], starts[:-1]) if len(index) else []
+        any_wide = np.logical_or.reduceat(wide[index], starts[:-1]) if len(index) else np.zeros(0, dtype=bool)
+        for token in self.added:
+            any_wide = any_wide | pc.fill_null(pc.match_substring(texts, token["content"]), False).to_numpy(zero_copy_only=False)
         found = []
         for i, (start, end, odd) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist(), any_wide)):
             if odd:
-                found.append(self.ids(texts[i].as_py() or "").tobytes())
+                found.append(self.whole(texts[i].as_py() or "").tobytes())
             else:
                 found.append(self.ids(distinct[int(index[start])].as_py()).tobytes() + data[ends[start + 1] : ends[end]])
         return found

@@ -173,6 +173,8 @@ def test_packing_round_trip(spark, docs):
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     odd = ["  a  b", "a\n b \tc", "x y  ", "don't 12 3a!!", "日本 é"]
+    # Made-up texts that name a control token.
+    odd += ["<|endoftext|>", "one two <|endoftext|> three", "a<|endoftext|><|endoftext|>b  <|endoftext|>  c", "<|endoftext| > x"]
     more = spark.createDataFrame([(1000 + i, t, "", "", 1, 1) for i, t in enumerate(odd)], DOCS)
     table = docs.unionByName(more)
     pieces = packing.pack(spark, table, sequence_tokens=64).collect()
