@@ -151,6 +151,18 @@ def test_near_duplicates_are_verified_and_complete(spark):
     assert got == {(2, 1), (3, 1)}
 
 
+def test_near_duplicates_of_near_duplicates_are_found(spark):
+    from revtrend.operators.similarity import near_duplicate_clusters
+
+    # Made-up texts: 1 and 3 are both close to 2, but not to each other.
+    words = [f"w{i}" for i in range(100)]
+    end, start = [f"e{i}" for i in range(8)], [f"s{i}" for i in range(8)]
+    texts = [words, words[:-8] + end, start + words[8:-8] + end]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts, 1)], "doc_id long, text string")
+    rows = near_duplicate_clusters(spark, docs).collect()
+    assert {(r.doc_id, r.representative) for r in rows} == {(2, 1), (3, 1)} and min(r.similarity for r in rows) >= 0.8
+
+
 def test_recommendations_skip_reviewed_products(spark, sf001):
     from revtrend.plans.recommend import dense_ids, product_recommendations
 
