@@ -167,8 +167,7 @@ def test_recommendations_skip_reviewed_products(spark, sf001):
     from revtrend.plans.recommend import dense_ids, product_recommendations
 
     reviews = dedup_review_records(load_raw_reviews(spark, sf001))
-    bridge = product_categories(load_raw_metadata(spark, sf001))
-    recs = product_recommendations(spark, reviews, bridge, iterations=5)
+    recs = product_recommendations(spark, reviews, iterations=5)
     reviewed = {(r.reviewerID, r.asin) for r in reviews.select("reviewerID", "asin").collect()}
     rows = recs.collect()
     assert rows and not any((r.reviewerID, r.asin) in reviewed for r in rows)
@@ -177,6 +176,15 @@ def test_recommendations_skip_reviewed_products(spark, sf001):
     assert sorted(ids) == list(range(len(ids)))
 
 
+def test_rarely_reviewed_products_are_recommended(spark):
+    from revtrend.plans.recommend import product_recommendations
+
+    # Made-up ratings: "a" has reviewed the 22 most reviewed of 25 products.
+    rows = [(r, f"p{i:02}", 1.0 + (i + n) % 5) for n, r in enumerate("abc") for i in range(22)] + [("b", f"p{i}", 4.0) for i in (22, 23, 24)]
+    recs = product_recommendations(spark, spark.createDataFrame(rows, "reviewerID string, asin string, overall double"), iterations=2).collect()
+    assert {r.asin for r in recs if r.reviewerID == "a"} == {"p22", "p23", "p24"}
+
+
 def test_streaming_dedup_restart_emits_no_row_twice(spark, odd_dir, scratch_dir):
     raw = load_raw_reviews(spark, odd_dir)
     first, second = raw.randomSplit([0.5, 0.5], seed=1)
