@@ -8,6 +8,7 @@ aligned is the coverage.
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
@@ -32,8 +33,30 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "all-rights-reserved": "All rights reserved",
 }
-#: Every notice holds one of these words; alignment starts around them.
-CUES = re.compile(r"licen[sc]ed?|released|rights", re.IGNORECASE)
+_GPL = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License
+as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution."""
+#: Licence texts, as far as they tell the licence, and file headers.
+TEXTS = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge,
+publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
+subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial
+portions of the Software.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+provided that the above copyright notice and this permission notice appear in all copies.""",
+    "BSD-2-Clause": _BSD,
+    "BSD-3-Clause": _BSD + """ Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.""",
+    "GPL-2.0": _GPL.format(2),
+    "GPL-3.0": _GPL.format(3),
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+the License. You may obtain a copy of the License at""",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+}
 WORD = re.compile(r"[\w-]+(?:\.\d+)*")
 
 
@@ -71,31 +94,40 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def notices(text: str, templates: dict[str, list[str]], coverage: float) -> list[tuple[str, int, int, float]]:
+def notices(text: str, templates: list[tuple[str, list[str]]], coverage: float) -> list[tuple[str, int, int, float]]:
     """``name, start, end, coverage`` of each notice in ``text``, in characters and in order.
 
-    Around each cue word the best covered template that has it wins, the longer one if equal.
+    A covered template lacks few words, so of one word more than it may lack, one is in the notice.
+    Alignment starts at the words of each template that are rarest in ``text``; there the covered
+    template with the most aligned words wins.
     """
+    known = set(WORD.findall(text.lower()))
+    lacks = [(name, t, math.floor(len(t) * (1 - coverage) + 1e-9)) for name, t in templates]
+    likely = [(name, t, most) for name, t, most in lacks if len(set(t) - known) <= most]
+    if not likely:
+        return []
     found: list[tuple[str, int, int, float]] = []
-    words: list[re.Match] = []
-    longest = max(map(len, templates.values()))
-    for cue in CUES.finditer(text):
-        if found and cue.start() < found[-1][2]:
+    words = list(WORD.finditer(text))
+    lower = [w[0].lower() for w in words]
+    often = Counter(lower)
+    starts = {w for _, t, most in likely for w in sorted(set(t), key=lambda w: (often[w], w))[: most + 1]}
+    free = 0
+    for middle, word in enumerate(lower):
+        if middle < free or word not in starts:
             continue
-        # Word characters before and after the cue that can hold the longest template.
-        reach = 40 * longest
-        begin, end = max(0, cue.start() - reach, found[-1][2] if found else 0), min(len(text), cue.end() + reach)
-        words = list(WORD.finditer(text, begin, end))
-        middle = next((i for i, w in enumerate(words) if w.end() > cue.start()), len(words))
-        best = (0.0, 0, None)
-        for name, template in templates.items():
-            first = max(0, middle - len(template))
-            near = words[first : middle + len(template)]
-            pairs = align([w[0].lower() for w in near], template)
-            if any(first + i == middle for i, _ in pairs) and pairs[-1][0] - pairs[0][0] < 1.5 * len(template):
-                best = max(best, (len(pairs) / len(template), len(template), (name, near[pairs[0][0]].start(), near[pairs[-1][0]].end())), key=lambda x: x[:2])
-        if best[2] and best[0] >= coverage:
-            found.append((*best[2], best[0]))
+        best = (0, 0.0, None)
+        for name, template, _ in likely:
+            if word not in template:
+                continue
+            first = max(free, middle - len(template))
+            pairs = align(lower[first : middle + len(template)], template)
+            share = len(pairs) / len(template)
+            if share >= coverage and any(first + i == middle for i, _ in pairs) and pairs[-1][0] - pairs[0][0] < 1.5 * len(template):
+                best = max(best, (len(pairs), share, (name, first + pairs[0][0], first + pairs[-1][0])), key=lambda x: x[:2])
+        if best[2]:
+            name, begin, end = best[2]
+            found.append((name, words[begin].start(), words[end].end(), best[1]))
+            free = end + 1
     return found
 
 
@@ -105,7 +137,8 @@ def find_notices(docs: DataFrame, templates: dict[str, str] | None = None, cover
     ``start`` and ``end`` count characters of the text, ``notice`` is what lies between. Documents
     without a notice, null and empty texts give no row; repeated rows give theirs again.
     """
-    split = {name: [w.lower() for w in WORD.findall(t)] for name, t in (templates or NOTICES).items()}
+    wanted = templates.items() if templates else [*NOTICES.items(), *TEXTS.items()]
+    split = [(name, WORD.findall(t.lower())) for name, t in wanted]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

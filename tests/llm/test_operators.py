@@ -168,6 +168,14 @@ def test_notices_are_found_where_they_are(spark, docs):
     assert got[0].notice == "This work is licensed under the GNU General Public License,\nversion 3" == text[got[0].start : got[0].end]
 
 
+def test_licence_texts_and_own_templates_are_found(spark):
+    rest = " some other words of the document" * 20
+    table = spark.createDataFrame([(i, f"{rest} {t} {rest}") for i, t in enumerate(licenses.TEXTS.values())], "doc_id long, text string")
+    assert [r.license for r in licenses.find_notices(table).orderBy("doc_id").collect()] == list(licenses.TEXTS)
+    own = licenses.find_notices(spark.createDataFrame([(1, "x Free for every reader y")], "doc_id long, text string"), {"own": "free for every reader"})
+    assert [(r.license, r.notice) for r in own.collect()] == [("own", "Free for every reader")]
+
+
 def test_packing_round_trip(spark, docs):
     from tokenizers import Tokenizer
 
