@@ -11,7 +11,7 @@ files that arrived since the last one. For each micro-batch:
    null), and the rest are appended to those month partitions; a replayed batch finds its rows
    already stored and adds nothing;
 3. the per-product totals of the touched months are recomputed from the stored rows and
-   replace those months in the totals table.
+   replace those months' partitions of the totals table; files of other months stay as they are.
 
 The ranking is then recomputed from the compact totals (one row per product and month) and
 the product bridge, and swapped in as the published result.
@@ -19,9 +19,9 @@ the product bridge, and swapped in as the published result.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtrend.operators.bridge import product_categories
@@ -30,9 +30,9 @@ from revtrend.operators.ranking import top_n_with_ties
 from revtrend.schemas import METADATA_SCHEMA, REVIEW_SCHEMA, with_corrupt_column
 from revtrend.sources import fs
 from revtrend.sources.swap import replace_table
-from revtrend.sources.tables import read_or_empty, read_table, single_file_output
+from revtrend.sources.tables import overwrite_partitions, read_or_empty, read_table, single_file_output
 from revtrend.streaming.ingest import micro_batch_ingest
-from revtrend.streaming.tables import upsert_table
+from revtrend.streaming.tables import has_partition
 
 MONTH_COLUMNS = ["year", "month"]
 
@@ -47,22 +47,16 @@ def _dated(table: DataFrame) -> DataFrame:
     return table.withColumns({c: F.col(c).cast("int") for c in MONTH_COLUMNS})
 
 
-def _in_months(months: list[tuple]) -> Column:
-    """True for rows whose (year, month) is one of ``months``; the null month included."""
-    terms = [F.col("year").eqNullSafe(F.lit(y)) & F.col("month").eqNullSafe(F.lit(m)) for y, m in months]
-    return reduce(lambda a, b: a | b, terms)
-
-
 def merge_batch(spark: SparkSession, batch: DataFrame, dedup_path: str, totals_path: str) -> None:
     """Merge one delivery of landed review rows into the month-partitioned dedup table and totals."""
     keys = month_keys()
     new = batch.select("*", *[c.alias(n) for n, c in keys.items()]).distinct().persist()
     try:
         # The touched months are calendar months, so this list is bounded by the time span.
-        months = [(r.year, r.month) for r in new.select(*MONTH_COLUMNS).distinct().collect()]
+        months = new.select(*MONTH_COLUMNS).distinct().collect()
         if not months:
             return
-        touched = _in_months(months)
+        touched = has_partition(MONTH_COLUMNS, months)
         if fs.exists(spark, dedup_path):
             stored = _dated(read_table(spark, dedup_path)).where(touched).select(*new.columns)
             additions = new.subtract(stored)
@@ -75,7 +69,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, dedup_path: str, totals_p
             F.count("overall").alias("rated"),
             F.sum("overall").alias("rating_sum"),
         )
-        upsert_table(spark, totals, totals_path, MONTH_COLUMNS)
+        overwrite_partitions(totals, totals_path, MONTH_COLUMNS)
     finally:
         new.unpersist()
 
@@ -101,9 +95,12 @@ def rank_from_totals(totals: DataFrame, metadata: DataFrame, top_n: int = 5) ->
     return top_n_with_ties(metrics, MONTH_COLUMNS, [F.desc("total_sold_products")], top_n)
 
 
-def publish_from_totals(spark: SparkSession, totals_path: str, metadata_path: str, result_path: str, top_n: int = 5) -> DataFrame:
-    """Rank from the stored totals and deduplicated product table, and swap in the result as one file."""
+def publish_from_totals(
+    spark: SparkSession, totals_path: str, metadata_path: str, result_path: str, top_n: int = 5, before_swap: Callable[[], None] | None = None
+) -> DataFrame:
+    """Rank from the stored totals and deduplicated product table, and swap in the result as one file,
+    unless ``before_swap``, called when it is complete, raises."""
     totals = _dated(read_or_empty(spark, totals_path, TOTALS_SCHEMA))
     result = rank_from_totals(totals, read_or_empty(spark, metadata_path, METADATA_SCHEMA), top_n)
-    replace_table(spark, single_file_output(result), result_path)
+    replace_table(spark, single_file_output(result), result_path, before_swap)
     return read_table(spark, result_path)

@@ -7,9 +7,7 @@ swapping it in, so a failed run leaves the previous result in place.
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +19,7 @@ from revtrend.plans.top_categories import top_category_ratings
 from revtrend.schemas import METADATA_SCHEMA, REVIEW_FIELDS, REVIEW_SCHEMA, check_schema, with_corrupt_column
 from revtrend.session import fresh_work_dir
 from revtrend.sources import fs
+from revtrend.sources.lock import held_lock
 from revtrend.sources.swap import replace_table
 from revtrend.sources.tables import (
     compact_files,
@@ -38,10 +37,6 @@ from revtrend.streaming.ingest import ingest_metadata, ingest_reviews
 COUNTS_SCHEMA = "table string, rows_before bigint, rows_after bigint"
 
 
-class OverlappingRun(RuntimeError):
-    """Another refresh holds the lock on the same work directory."""
-
-
 def _require_distinct_paths(spark: SparkSession, reads: list[str], writes: list[str]) -> None:
     read_q = {fs.qualified(spark, p) for p in reads}
     for w in writes:
@@ -107,17 +102,20 @@ def deduplicate_tables(
     return deduplicate_landed(spark, reviews, metadata, target_dir, **kw)
 
 
-def publish_top_categories(spark: SparkSession, dedup_dir: str, result_path: str, top_n: int = 5) -> DataFrame:
+def publish_top_categories(
+    spark: SparkSession, dedup_dir: str, result_path: str, top_n: int = 5, before_swap: Callable[[], None] | None = None
+) -> DataFrame:
     """Rank the deduplicated tables under ``dedup_dir`` and replace the result table with one file.
 
-    A missing table is an error, and the published result stays as it is.
+    A missing table is an error, and the published result stays as it is; so it does if
+    ``before_swap``, called when the new result is complete, raises.
     """
     paths = dedup_paths(dedup_dir)
     _require_distinct_paths(spark, [paths.reviews, paths.metadata], [result_path])
     reviews = check_schema(read_table(spark, paths.reviews), REVIEW_SCHEMA)
     metadata = check_schema(read_table(spark, paths.metadata), METADATA_SCHEMA)
     result = top_category_ratings(reviews, product_categories(metadata), top_n)
-    replace_table(spark, single_file_output(result), result_path)
+    replace_table(spark, single_file_output(result), result_path, before_swap)
     return read_table(spark, result_path)
 
 
@@ -158,33 +156,6 @@ class RefreshLayout:
         return f"{self.root}/_refresh.lock"
 
 
-@contextmanager
-def held_lock(spark: SparkSession, path: str, renew_seconds: float = 60, expires_seconds: float = 600) -> Iterator[None]:
-    """Hold the lock file at ``path``, renewing it; raise ``OverlappingRun`` if another run holds it.
-
-    A lock that was not renewed for ``expires_seconds`` belongs to a dead run and is taken over.
-    """
-    if not fs.create_marker(spark, path):
-        age = fs.age_seconds(spark, path)
-        if age is not None and age < expires_seconds:
-            raise OverlappingRun(f"another run renewed {path} {age:.0f} seconds ago")
-        fs.renew_marker(spark, path)
-    done = threading.Event()
-
-    def renew() -> None:
-        while not done.wait(renew_seconds):
-            fs.renew_marker(spark, path)
-
-    keeper = threading.Thread(target=renew, daemon=True)
-    keeper.start()
-    try:
-        yield
-    finally:
-        done.set()
-        keeper.join()
-        fs.delete(spark, path)
-
-
 def refresh_top_categories(
     spark: SparkSession,
     review_source: str,
@@ -200,24 +171,26 @@ def refresh_top_categories(
     month-partitioned dedup table and the product totals of the months they touch are
     refreshed; otherwise the whole landed history is deduplicated again. The product table is
     deduplicated whole, the ranking is computed, and the result is swapped in only after every
-    step has succeeded. A lock file keeps two refreshes of the same work directory from
-    overlapping; a running refresh renews it, and one that was killed blocks later runs only
-    until its lock expires.
+    step has succeeded. A lock keeps two refreshes of the same work directory from overlapping:
+    a running refresh renews its claim and checks it before each step and before publishing,
+    and one that was killed blocks later runs only until its claim expires.
     """
     from revtrend.plans.incremental import merge_landed_reviews, publish_from_totals
 
     layout = RefreshLayout(work_dir.rstrip("/"))
-    with held_lock(spark, layout.lock):
+    with held_lock(spark, layout.lock) as claim:
         ingest_reviews(spark, review_source, layout.landed_reviews, f"{layout.checkpoints}/reviews")
         ingest_metadata(spark, metadata_source, layout.landed_metadata, f"{layout.checkpoints}/metadata")
+        claim.require()
         if not incremental:
             deduplicate_tables(spark, layout.landed_reviews, layout.landed_metadata, layout.dedup, allow_missing=True)
-            return publish_top_categories(spark, layout.dedup, layout.result, top_n)
+            return publish_top_categories(spark, layout.dedup, layout.result, top_n, claim.require)
         metadata_path = dedup_paths(layout.dedup).metadata
         landed = read_or_empty(spark, layout.landed_metadata, METADATA_SCHEMA)
         _write_deduplicated(landed_metadata(landed), "metadata", metadata_path, None)
+        claim.require()
         merge_landed_reviews(spark, layout.landed_reviews, layout.reviews_by_month, layout.totals, f"{layout.checkpoints}/merge")
-        return publish_from_totals(spark, layout.totals, metadata_path, layout.result, top_n)
+        return publish_from_totals(spark, layout.totals, metadata_path, layout.result, top_n, claim.require)
 
 
 def merge_new_reviews(spark: SparkSession, table_path: str, new_reviews: DataFrame) -> DataFrame:

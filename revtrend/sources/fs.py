@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -16,16 +17,40 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def create_marker(spark: SparkSession, path: str) -> bool:
-    """Create an empty file atomically; false if it already exists."""
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file holding ``text``; false if it already exists."""
+    fs, p, jvm = _fs(spark, path)
+    if fs.exists(p):
+        return False
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    out.write(bytearray(text.encode()))
+    out.close()
+    return True
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file anew, which also sets its modification time."""
     fs, p, _ = _fs(spark, path)
-    return bool(fs.createNewFile(p))
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
 
 
-def renew_marker(spark: SparkSession, path: str) -> None:
-    """Write the empty file anew, which sets its modification time."""
-    fs, p, _ = _fs(spark, path)
-    fs.create(p, True).close()
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; None if it is gone."""
+    fs, p, jvm = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def age_seconds(spark: SparkSession, path: str) -> float | None:
@@ -58,3 +83,13 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     fs, p, _ = _fs(spark, pattern)
     found = fs.globStatus(p)
     return sorted(str(st.getPath()) for st in (found or []))
+
+
+def holds_files(spark: SparkSession, path: str, suffix: str) -> bool:
+    """Whether a file whose name ends in ``suffix`` lies anywhere under ``path``; stops at the first."""
+    fs, p, _ = _fs(spark, path)
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(suffix):
+            return True
+    return False

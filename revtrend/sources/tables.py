@@ -41,18 +41,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, or an empty frame of ``schema`` when nothing has been written there
-    yet (no folder, or a folder without data files, as a stream leaves before its first file)."""
-    from pyspark.errors import AnalysisException
+    yet (no folder, or a folder without data files, as a stream leaves before its first file).
 
+    A folder that holds data files but cannot be read is an error, not an empty table.
+    """
     from revtrend.sources import fs
 
-    if fs.exists(spark, path):
-        try:
-            df = spark.read.parquet(path)
-            df.schema
-            return df
-        except AnalysisException:
-            pass
+    if fs.exists(spark, path) and fs.holds_files(spark, path, ".parquet"):
+        return spark.read.parquet(path)
     return spark.createDataFrame([], schema)
 
 
@@ -112,6 +108,15 @@ def overwrite_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace the partitions that ``df`` has rows for; files of all other partitions stay untouched.
+
+    ``df`` must not read the table at ``path``.
+    """
+    spread = df.hint("rebalance", *[F.col(c) for c in partition_by])
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
 def csv_field(c: Column) -> Column:
     """One CSV field: null is empty and unquoted; a value holding a comma, a quote, white space
     or nothing at all is quoted, with quotes doubled; anything else is written as is."""

@@ -4,13 +4,16 @@ and the monthly top categories kept up to date.
 No job sets a lateness cut-off: a review that arrives years after its review time still lands
 in its own month. State is kept in the checkpoint, so a restart continues from the last
 committed micro-batch. Keyed state (distinct rows, product months, calendar months) grows with
-the distinct keys, not with the stream; for large state use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``).
+the distinct keys, not with the stream. Distinct rows are remembered by a digest of 32 bytes each,
+however long their texts, in RocksDB unless the session names another state store.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,9 +22,29 @@ from revtrend.operators.ranking import top_n_with_ties
 from revtrend.schemas import CATEGORY_RATING_SCHEMA, REVIEW_FIELDS
 from revtrend.sources.tables import read_table, with_review_timestamp
 from revtrend.streaming.ingest import micro_batch_ingest
-from revtrend.streaming.tables import read_or_empty, upsert_table
+from revtrend.streaming.tables import has_partition, read_or_empty, upsert_partitions, upsert_table
+
+MONTH = ["year", "month"]
+PRODUCT_MONTH_KEYS = ["asin", *MONTH]
+PRODUCT_MONTH_SCHEMA = "asin string, year int, month int, reviews bigint, rated bigint, rating_sum double"
+
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+HDFS_BACKED = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"  # Spark's default
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-PRODUCT_MONTH_KEYS = ["asin", "year", "month"]
+
+@contextmanager
+def large_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, unless the session sets a state store."""
+    if spark.conf.get(STATE_STORE, "") != HDFS_BACKED:
+        yield
+        return
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)
 
 
 def start_stream(writer, checkpoint_dir: str, name: str, bounded: bool, processing_time: str | None):
@@ -30,12 +53,25 @@ def start_stream(writer, checkpoint_dir: str, name: str, bounded: bool, processi
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return micro_batch_ingest(writer.start(), bounded)
+    with large_state(SparkSession.active()):
+        query = writer.start()
+    return micro_batch_ingest(query, bounded)
+
+
+def row_digest(columns: list[str]) -> Column:
+    """32 bytes that tell rows apart as whole-row dedup does: null equals null, lists in order, -0.0 is 0.0."""
+    values = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return F.unhex(F.sha2(values, 256))
 
 
 def distinct_review_stream(reviews: DataFrame) -> DataFrame:
-    """Each distinct review row once, however far apart its copies arrive (whole-history state)."""
-    return reviews.select(*REVIEW_FIELDS.fieldNames()).dropDuplicates()
+    """Each distinct review row once, however far apart its copies arrive.
+
+    State holds the digests of all rows seen, not the rows.
+    """
+    fields = REVIEW_FIELDS.fieldNames()
+    rows = reviews.select(*fields).withColumn("overall", F.col("overall") + F.lit(0.0))
+    return rows.withColumn("row_digest", row_digest(fields)).dropDuplicates(["row_digest"]).drop("row_digest")
 
 
 def streaming_dedup_reviews(
@@ -74,6 +110,11 @@ def streaming_monthly_review_counts(
     return start_stream(writer, checkpoint_dir, "streaming_monthly_review_counts", bounded, processing_time)
 
 
+def product_month_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The totals table that the streaming jobs maintain: ``asin, year, month, reviews, rated, rating_sum``."""
+    return read_table(spark, path, PRODUCT_MONTH_SCHEMA).select(*PRODUCT_MONTH_KEYS, "reviews", "rated", "rating_sum")
+
+
 def product_month_stream(reviews: DataFrame) -> DataFrame:
     """Per-product monthly totals over the deduplicated stream, as updated absolute values."""
     keys = month_keys()
@@ -101,7 +142,11 @@ def streaming_product_month_upsert(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_table(spark, batch, target_dir, PRODUCT_MONTH_KEYS)
+        batch = batch.persist()
+        try:
+            upsert_partitions(spark, batch, target_dir, PRODUCT_MONTH_KEYS, MONTH)
+        finally:
+            batch.unpersist()
 
     writer = product_month_stream(reviews).writeStream.outputMode("update").foreachBatch(merge)
     return start_stream(writer, checkpoint_dir, "streaming_product_month_upsert", bounded, processing_time)
@@ -129,11 +174,9 @@ def streaming_top_categories(
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            upsert_table(spark, batch, totals_dir, PRODUCT_MONTH_KEYS)
-            months = batch.select("year", "month").distinct()
-            totals = read_table(spark, totals_dir)
-            same_month = totals["year"].eqNullSafe(months["year"]) & totals["month"].eqNullSafe(months["month"])
-            touched = totals.join(months, same_month, "left_semi")
+            upsert_partitions(spark, batch, totals_dir, PRODUCT_MONTH_KEYS, MONTH)
+            months = batch.select(*MONTH).distinct().collect()
+            touched = read_table(spark, totals_dir, batch.schema).where(has_partition(MONTH, months))
             metrics = grouped_product_metrics(touched, bridge, "category", ["year", "month"])
             ranked = top_n_with_ties(metrics, ["year", "month"], [F.desc("total_sold_products")], top_n)
             upsert_table(spark, ranked, result_dir, ["year", "month"])

@@ -3,6 +3,8 @@
 import csv
 import glob
 import os
+import threading
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,11 @@ from revtrend.plans.jobs import deduplicate_landed, deduplicate_tables, merge_ne
 from revtrend.plans.report import latest_ratings, ratings_report
 from revtrend.plans.reviews import dedup_reviews
 from revtrend.schemas import CATEGORY_RATING_SCHEMA, METADATA_SCHEMA, REVIEW_SCHEMA
-from revtrend.sources.tables import csv_export, landed_metadata, landed_reviews, load_raw_metadata, load_raw_reviews
+from revtrend.sources import fs
+from revtrend.sources.lock import LostLock, OverlappingRun, held_lock, take_lock
+from revtrend.sources.swap import replace_table
+from revtrend.sources.tables import csv_export, read_or_empty, landed_metadata, landed_reviews, load_raw_metadata, load_raw_reviews
+from revtrend.streaming.tables import upsert_partitions
 from tests.rows import duck_rows, spark_rows
 
 
@@ -140,17 +146,96 @@ def test_a_missing_table_leaves_the_published_result(spark, scratch_dir):
     assert [tuple(r) for r in spark.read.parquet(result).collect()] == [(2020, 1, "x")]
 
 
-def test_a_dead_lock_is_taken_over_and_a_live_one_is_not(spark, scratch_dir):
-    import time
-
+def test_two_runs_on_one_expired_lock(spark, scratch_dir):
     path = f"{scratch_dir}/lock"
-    with jobs.held_lock(spark, path, renew_seconds=0.2):
-        time.sleep(1.5)
-        with pytest.raises(jobs.OverlappingRun):
-            with jobs.held_lock(spark, path, expires_seconds=1.2):
-                pass
-    open(path, "w").close()
-    time.sleep(1.1)
-    with jobs.held_lock(spark, path, expires_seconds=1):
+    take_lock(spark, path, expires_seconds=1)  # a run that dies
+    time.sleep(1.6)
+    start, outcome = threading.Barrier(2), []
+
+    def run():
+        start.wait()
+        try:
+            with held_lock(spark, path, expires_seconds=1.5, renew_seconds=0.2):
+                outcome.append("ran")
+                time.sleep(2)
+        except OverlappingRun:
+            outcome.append("refused")
+
+    runs = [threading.Thread(target=run) for _ in range(2)]
+    for r in runs:
+        r.start()
+    for r in runs:
+        r.join()
+    assert sorted(outcome) == ["ran", "refused"]
+    with held_lock(spark, path, expires_seconds=1):
         pass
-    assert not os.path.exists(path)
+
+
+def test_a_failed_renewal_is_repeated(spark, scratch_dir, monkeypatch):
+    write, failures = fs.write_text, []
+
+    def fail_twice(*args):
+        if len(failures) < 2:
+            failures.append(1)
+            raise OSError("the store does not answer")
+        write(*args)
+
+    monkeypatch.setattr(fs, "write_text", fail_twice)
+    with held_lock(spark, f"{scratch_dir}/lock", renew_seconds=0.3, expires_seconds=1.5) as claim:
+        time.sleep(2.5)
+        claim.require()
+        with pytest.raises(OverlappingRun):
+            take_lock(spark, f"{scratch_dir}/lock", expires_seconds=1.5)
+    assert len(failures) == 2
+
+
+def test_a_run_that_lost_its_lock_publishes_nothing(spark, scratch_dir):
+    table = f"{scratch_dir}/result"
+    spark.range(1).write.parquet(table)
+    late = take_lock(spark, f"{scratch_dir}/lock", expires_seconds=1)
+    time.sleep(1.1)
+    with held_lock(spark, f"{scratch_dir}/lock", expires_seconds=1):
+        late.renew()
+        with pytest.raises(LostLock):
+            replace_table(spark, spark.range(5), table, late.require)
+    assert spark.read.parquet(table).count() == 1 and not glob.glob(f"{table}.__*")
+
+
+def files(path):
+    return {os.path.relpath(f, path) for f in glob.glob(f"{path}/**/*.parquet", recursive=True)}
+
+
+def test_an_upsert_leaves_files_of_other_months(spark, scratch_dir):
+    path, schema = f"{scratch_dir}/totals", "asin string, month int, n int"
+    keys = (["asin", "month"], ["month"])
+    upsert_partitions(spark, spark.createDataFrame([("a", 1, 1), ("b", 1, 2), ("a", 2, 3), ("a", None, 4)], schema), path, *keys)
+    before = files(path)
+    batch = spark.createDataFrame([("b", 1, 5), ("c", 3, 6), ("a", None, 7)], schema)
+    for _ in range(2):
+        upsert_partitions(spark, batch, path, *keys)
+        got = {(r.asin, r.month): r.n for r in spark.read.parquet(path).collect()}
+        assert got == {("a", 1): 1, ("b", 1): 5, ("a", 2): 3, ("c", 3): 6, ("a", None): 7}
+    kept = {f for f in before if f.startswith("month=2/")}
+    assert kept and before & files(path) == kept
+
+
+def test_an_upsert_cut_short_is_finished(spark, scratch_dir):
+    path, schema = f"{scratch_dir}/totals", "asin string, month int, n int"
+    keys = (["asin", "month"], ["month"])
+    upsert_partitions(spark, spark.createDataFrame([("a", 1, 1), ("a", 2, 2)], schema), path, *keys)
+    # As left by a run that stopped after it had removed month 1 and before it put the new one in place.
+    spark.createDataFrame([("a", 1, 1), ("b", 1, 3)], schema).write.parquet(f"{path}.__staged-000000000000001-x")
+    os.rename(f"{path}/month=1", f"{scratch_dir}/gone")
+    upsert_partitions(spark, spark.createDataFrame([("c", 1, 4)], schema), path, *keys)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("asin", "month", "n").collect()) == [("a", 1, 1), ("a", 2, 2), ("b", 1, 3), ("c", 1, 4)]
+
+
+def test_lost_data_files_are_not_an_empty_table(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    assert read_or_empty(spark, path, REVIEW_SCHEMA).count() == 0
+    os.makedirs(path)
+    assert read_or_empty(spark, path, REVIEW_SCHEMA).count() == 0
+    with open(f"{path}/part-0.parquet", "w") as f:
+        f.write("no table")
+    with pytest.raises(Exception):
+        read_or_empty(spark, path, REVIEW_SCHEMA).count()

@@ -209,3 +209,12 @@ def test_upsert_replayed_batch_changes_nothing(spark, scratch_dir):
     once = spark_rows(spark.read.parquet(path))
     upsert_table(spark, batch, path, ["k", "m"])
     assert spark_rows(spark.read.parquet(path)) == once == collections.Counter({("a", None, 5): 1, ("b", 2, 2): 1, ("c", 1, 3): 1})
+
+
+def test_dedup_state_has_one_size_for_any_row(spark):
+    from revtrend.streaming.reviews import row_digest
+
+    # Made-up texts: nulls, empty texts and quotes must not run into each other.
+    rows = [("a", None), ("a", ""), (None, "a"), ('a","', ""), ("a", '","'), ("x" * 100_000, "b")]
+    got = [bytes(r.d) for r in spark.createDataFrame(rows, "p string, q string").select(row_digest(["p", "q"]).alias("d")).collect()]
+    assert {len(d) for d in got} == {32} and len(set(got)) == len(rows)

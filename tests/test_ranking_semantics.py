@@ -14,15 +14,14 @@ from revtrend.plans.top_categories import (
 )
 from revtrend.schemas import METADATA_SCHEMA, REVIEW_FIELDS
 
-EMPTY_RELATED = {"also_bought": [], "also_viewed": [], "bought_together": [], "buy_after_viewing": None}
+def review(reviewer, asin, overall, t):
+    """A made-up review record; what the ranking does not read is null or the reviewer's id."""
+    return (reviewer, asin, None, None, f"by {reviewer}", overall, None, t, None)
 
 
-def review(reviewer, asin, overall, t, name="x", helpful=(4, 5)):
-    return (reviewer, asin, name, list(helpful), "filler text", overall, "filler summary", t, "09 13, 2009")
-
-
-def product(asin, categories, title="t", price=10.0, brand="b"):
-    return (asin, brand, categories, "d", "img", price, EMPTY_RELATED, title)
+def product(asin, categories, title=None):
+    """A made-up product record with nothing but its id, categories and title."""
+    return (asin, None, categories, None, None, None, None, title)
 
 
 def rows(df):
