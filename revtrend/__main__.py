@@ -24,10 +24,13 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--target", required=True)
         s.add_argument("--checkpoint", required=True)
         s.add_argument("--continuous", action="store_true", help="keep running instead of stopping once present files are taken")
+        s.add_argument("--infer-schema", action="store_true", help="take the schema from the files present instead of the declared one")
     s = sub.add_parser("deduplicate", help="rewrite the landed tables without exact repeat rows")
     s.add_argument("--reviews", required=True)
     s.add_argument("--metadata", required=True)
     s.add_argument("--target-dir", required=True)
+    s.add_argument("--review-files", type=int, help="number of review files to write; sized by the data if left out")
+    s.add_argument("--metadata-files", type=int, help="number of product files to write; sized by the data if left out")
     s = sub.add_parser("publish", help="rank the deduplicated tables and replace the result")
     s.add_argument("--dedup-dir", required=True)
     s.add_argument("--result", required=True)
@@ -53,11 +56,12 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"revtrend-{args.job}").getOrCreate()
     if args.job in ("ingest-reviews", "ingest-metadata"):
         run = ingest.ingest_reviews if args.job == "ingest-reviews" else ingest.ingest_metadata
-        query = run(spark, args.source, args.target, args.checkpoint, bounded=not args.continuous)
+        query = run(spark, args.source, args.target, args.checkpoint, bounded=not args.continuous, infer_schema=args.infer_schema)
         if args.continuous:
             query.awaitTermination()
     elif args.job == "deduplicate":
-        jobs.deduplicate_tables(spark, args.reviews, args.metadata, args.target_dir).show(truncate=False)
+        files = {"review_files": args.review_files, "metadata_files": args.metadata_files}
+        jobs.deduplicate_tables(spark, args.reviews, args.metadata, args.target_dir, **files).show(truncate=False)
     elif args.job == "publish":
         jobs.publish_top_categories(spark, args.dedup_dir, args.result, args.top_n)
     elif args.job == "report":

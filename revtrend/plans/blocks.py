@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from revtrend.functions.categories import category_labels, category_paths
 from revtrend.functions.time import epoch_to_timestamp, review_month, review_year
 from revtrend.operators.bridge import product_categories
+from revtrend.operators.monthly import product_month_totals
 from revtrend.operators.ranking import rank_threshold
 from revtrend.plans.report import dated_ratings, ratings_chronological, register_ratings_view
 from revtrend.plans.top_categories import (
@@ -88,12 +89,10 @@ def run_distinct_category_pairs(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_monthly_category_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Joined review rows per (year, month, category)."""
-    reviews = dedup_review_records(load_raw_reviews(spark, data_dir))
-    joined = reviews.join(product_categories(load_raw_metadata(spark, data_dir)), "asin")
-    return joined.groupBy(
-        review_year("unixReviewTime").alias("year"), review_month("unixReviewTime").alias("month"), "category"
-    ).agg(F.count(F.lit(1)).alias("reviews"))
+    """Joined review rows per (year, month, category), summed from the totals of each product and month."""
+    totals = product_month_totals(dedup_review_records(load_raw_reviews(spark, data_dir)))
+    joined = totals.join(product_categories(load_raw_metadata(spark, data_dir)), "asin")
+    return joined.groupBy("year", "month", "category").agg(F.sum("reviews").alias("reviews"))
 
 
 def run_monthly_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:

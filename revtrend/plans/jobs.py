@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revtrend.operators.bridge import product_categories
 from revtrend.operators.dedup import DedupCounts, observed_dedup, observed_rows
+from revtrend.plans.changes import ranking_changes
 from revtrend.plans.report import latest_ratings, ratings_preview, ratings_report
 from revtrend.plans.top_categories import top_category_ratings
-from revtrend.schemas import METADATA_SCHEMA, REVIEW_FIELDS, REVIEW_SCHEMA, check_schema, with_corrupt_column
+from revtrend.schemas import CATEGORY_RATING_SCHEMA, METADATA_SCHEMA, REVIEW_FIELDS, REVIEW_SCHEMA, check_schema, with_corrupt_column
 from revtrend.session import fresh_work_dir
 from revtrend.sources import fs
 from revtrend.sources.lock import held_lock
@@ -151,6 +152,14 @@ class RefreshLayout:
     def result(self) -> str:
         return f"{self.root}/top_category_ratings"
 
+    @property
+    def previous_result(self) -> str:
+        return f"{self.root}/previous_top_category_ratings"
+
+    @property
+    def changes(self) -> str:
+        return f"{self.root}/ranking_changes"
+
     @property
     def lock(self) -> str:
         return f"{self.root}/_refresh.lock"
@@ -173,7 +182,8 @@ def refresh_top_categories(
     deduplicated whole, the ranking is computed, and the result is swapped in only after every
     step has succeeded. A lock keeps two refreshes of the same work directory from overlapping:
     a running refresh renews its claim and checks it before each step and before publishing,
-    and one that was killed blocks later runs only until its claim expires.
+    and one that was killed blocks later runs only until its claim expires. What the run changed in
+    the ranking is stored as ``ranking_changes`` beside the result.
     """
     from revtrend.plans.incremental import merge_landed_reviews, publish_from_totals
 
@@ -182,15 +192,20 @@ def refresh_top_categories(
         ingest_reviews(spark, review_source, layout.landed_reviews, f"{layout.checkpoints}/reviews")
         ingest_metadata(spark, metadata_source, layout.landed_metadata, f"{layout.checkpoints}/metadata")
         claim.require()
-        if not incremental:
+        replace_table(spark, single_file_output(read_or_empty(spark, layout.result, CATEGORY_RATING_SCHEMA)), layout.previous_result)
+        if incremental:
+            metadata_path = dedup_paths(layout.dedup).metadata
+            landed = read_or_empty(spark, layout.landed_metadata, METADATA_SCHEMA)
+            _write_deduplicated(landed_metadata(landed), "metadata", metadata_path, None)
+            claim.require()
+            merge_landed_reviews(spark, layout.landed_reviews, layout.reviews_by_month, layout.totals, f"{layout.checkpoints}/merge")
+            result = publish_from_totals(spark, layout.totals, metadata_path, layout.result, top_n, claim.require)
+        else:
             deduplicate_tables(spark, layout.landed_reviews, layout.landed_metadata, layout.dedup, allow_missing=True)
-            return publish_top_categories(spark, layout.dedup, layout.result, top_n, claim.require)
-        metadata_path = dedup_paths(layout.dedup).metadata
-        landed = read_or_empty(spark, layout.landed_metadata, METADATA_SCHEMA)
-        _write_deduplicated(landed_metadata(landed), "metadata", metadata_path, None)
-        claim.require()
-        merge_landed_reviews(spark, layout.landed_reviews, layout.reviews_by_month, layout.totals, f"{layout.checkpoints}/merge")
-        return publish_from_totals(spark, layout.totals, metadata_path, layout.result, top_n, claim.require)
+            result = publish_top_categories(spark, layout.dedup, layout.result, top_n, claim.require)
+        changes = ranking_changes(read_table(spark, layout.previous_result), result)
+        replace_table(spark, single_file_output(changes), layout.changes)
+        return result
 
 
 def merge_new_reviews(spark: SparkSession, table_path: str, new_reviews: DataFrame) -> DataFrame:

@@ -18,18 +18,22 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small file holding ``text``; false if it already exists."""
+    """Create a small file holding ``text``; false if it already exists. Of several callers at once
+    only one succeeds, where the filesystem creates files atomically, as HDFS does."""
     fs, p, jvm = _fs(spark, path)
-    if fs.exists(p):
-        return False
-    try:
-        out = fs.create(p, False)
-    except Py4JJavaError:
-        if fs.exists(p):
+    if fs.getUri().getScheme() == "file":
+        # Hadoop's local filesystem checks and creates in two steps; the JVM does both in one.
+        fs.mkdirs(p.getParent())
+        if not jvm.java.io.File(p.toUri().getPath()).createNewFile():
             return False
-        raise
-    out.write(bytearray(text.encode()))
-    out.close()
+    else:
+        try:
+            fs.create(p, False).close()
+        except Py4JJavaError:
+            if fs.exists(p):
+                return False
+            raise
+    write_text(spark, path, text)
     return True
 
 

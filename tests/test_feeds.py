@@ -159,7 +159,7 @@ def test_refresh_with_an_empty_first_delivery(spark, scratch_dir):
 
 
 def test_inference_widens_mistyped_fields(spark, sf001):
-    from revtrend.plans.feeds import run_json_schema_inference
+    from revtrend.plans.inferred import run_json_schema_inference
 
     got = {(r.feed, r.field): (r.inferred_type, r.declared_type, r.matches) for r in run_json_schema_inference(spark, sf001).collect()}
     assert got[("review", "overall")] == ("string", "double", False)

@@ -180,8 +180,8 @@ def test_a_failed_renewal_is_repeated(spark, scratch_dir, monkeypatch):
             raise OSError("the store does not answer")
         write(*args)
 
-    monkeypatch.setattr(fs, "write_text", fail_twice)
     with held_lock(spark, f"{scratch_dir}/lock", renew_seconds=0.3, expires_seconds=1.5) as claim:
+        monkeypatch.setattr(fs, "write_text", fail_twice)
         time.sleep(2.5)
         claim.require()
         with pytest.raises(OverlappingRun):
@@ -239,3 +239,20 @@ def test_lost_data_files_are_not_an_empty_table(spark, scratch_dir):
         f.write("no table")
     with pytest.raises(Exception):
         read_or_empty(spark, path, REVIEW_SCHEMA).count()
+
+
+def test_a_table_of_another_shape_is_refused(spark, scratch_dir):
+    from revtrend.schemas import SchemaMismatch, check_schema
+
+    good = spark.createDataFrame([], REVIEW_SCHEMA)
+    assert check_schema(good.withColumn("more", F.lit(1)), REVIEW_SCHEMA).columns[-1] == "more"
+    for bad in (good.drop("asin"), good.withColumn("overall", F.lit("5")), good.withColumn("helpful", F.lit(None).cast("array<string>"))):
+        with pytest.raises(SchemaMismatch):
+            check_schema(bad, REVIEW_SCHEMA)
+
+
+def test_preview_shows_rows_of_the_stored_result(spark, sf001):
+    from revtrend.plans.sql import reference_sql
+
+    shown, stored = spark_rows(jobs.run_ratings_preview(spark, sf001)), duck_rows(sf001, reference_sql("top_category_ratings"))
+    assert sum(shown.values()) == min(20, sum(stored.values())) and not shown - stored
