@@ -113,11 +113,11 @@ def word_tokens(path: str) -> WordTokens:
     return WordTokens(path)
 
 
-def some_rows(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that each holds about ``BYTES_AT_ONCE`` bytes of ``column``."""
+def some_rows(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each holds about ``most_bytes`` bytes of ``column``."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero(np.diff(np.cumsum(size, dtype=np.int64) // BYTES_AT_ONCE)) + 1
+        cuts = np.flatnonzero(np.diff(np.cumsum(size, dtype=np.int64) // most_bytes)) + 1
         bounds = [0, *cuts.tolist(), batch.num_rows]
         yield from (batch.slice(a, b - a) for a, b in zip(bounds, bounds[1:]) if b > a)
 

@@ -30,6 +30,7 @@ from revtrend.llm.packing import WordTokens, some_rows
 #: Both tokenizers start afresh at a single space before a word, so equal stretches between such places
 #: have equal tokens in every text and are tokenized once.
 STRETCH = re.compile(r"(?<! )(?= \S)")
+BYTES_AT_ONCE = 2_000_000
 PAIRS_AT_ONCE = 1_000_000
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
@@ -132,7 +133,7 @@ def linked(packed: pa.Array, links: np.ndarray) -> np.ndarray:
 def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``pair, links``: the links of each pair of ids in a partition, passed on when many pairs are held."""
     held = pa.table({"pair": pa.array([], pa.int64()), "links": pa.array([], pa.int64())})
-    for batch in batches:
+    for batch in some_rows(batches, "pairs", BYTES_AT_ONCE):
         pairs = linked(batch.column("pairs"), batch.column("n_links").to_numpy()).astype(np.int64)
         both = pa.concat_tables([held, pa.table({"pair": pairs, "links": np.ones(len(pairs), dtype=np.int64)})])
         held = both.group_by("pair").aggregate([("links", "sum")]).rename_columns(["pair", "links"])
@@ -163,7 +164,7 @@ def align_tokens(
     paths = [p or os.path.join(os.environ["TOKENIZER_DIR"], n) for p, n in ((bytes_path, "byte_bpe_50k.json"), (pieces_path, "piece_bpe_32k.model"))]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in some_rows(batches, "text"):
+        for batch in some_rows(batches, "text", BYTES_AT_ONCE):
             table = align_texts(batch.column("text").to_pylist(), aligner(*paths))
             yield from table.add_column(0, "doc_id", batch.column("doc_id")).combine_chunks().to_batches()
 
@@ -181,7 +182,7 @@ def align_tokens(
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, links, best = table.value
-        for batch in batches:
+        for batch in some_rows(batches, "pairs", BYTES_AT_ONCE):
             n = batch.column("n_links").to_numpy()
             place = np.searchsorted(known, linked(batch.column("pairs"), n))
             ends = np.append(0, np.cumsum(n))
