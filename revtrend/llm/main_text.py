@@ -143,11 +143,13 @@ def marked_blocks(pages: DataFrame, html_col: str, most_pages: int) -> tuple[np.
                 if (page.marks > 0).any() and (page.marks < 0).any():
                     # A page's distinct blocks, so that a very long one counts little more than others.
                     rows = np.unique(np.column_stack([page.features, page.marks])[page.marks != 0].round(1), axis=0)
-                    yield pa.RecordBatch.from_pydict({"features": pa.array([r.tobytes() for r in rows], pa.binary())})
+                    yield pa.RecordBatch.from_pydict({"features": pa.array([rows.tobytes()], pa.binary())})
 
-    html = pages.select(F.col(html_col).cast("string").alias("html")).where(F.length("html") > 0)
-    sample = html.orderBy(F.xxhash64("html")).limit(most_pages)
-    rows = b"".join(sample.mapInArrow(run, "features binary").toArrow().column("features").to_pylist())
+    html = pages.select(F.col(html_col).cast("string").alias("html"), F.xxhash64(F.col(html_col).cast("string")).alias("hash")).where(F.length("html") > 0)
+    # Only hashes are sorted; the pages up to the last one taken are then read where they lie.
+    last = html.select("hash").distinct().orderBy("hash").limit(most_pages).agg(F.max("hash")).first()[0]
+    sample = html.where(F.col("hash") <= F.lit(last)).select("html")
+    rows = b"".join(sample.mapInArrow(run, "features binary").distinct().orderBy("features").toArrow().column("features").to_pylist())
     table = np.frombuffer(rows).reshape(-1, len(FEATURES) + 1)
     return table[:, :-1], table[:, -1] > 0
 
