@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ from pyspark.sql import functions as F
 
 from revtrend.llm.corpus import load_documents, stored, texts
 from revtrend.operators.joins import spread_join
-from revtrend.session import ensure_checkpoint_dir
+from revtrend.session import ensure_checkpoint_dir, fresh_work_dir
+from revtrend.sources import fs
 
 ANCHOR = 32
 #: Windows in a piece after the first and the second cut.
@@ -158,14 +160,37 @@ def cut_pieces(open_pieces: DataFrame, sources: DataFrame, length: int, width: i
     return sources.join(by_text, "key").select("key", "text", "pieces").mapInArrow(run, PIECE).distinct()
 
 
-def compare_pieces(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pieces that occur again as a whole, as ``key, first, last``, and those still open: one
-    of each kind where different pieces share an anchor."""
-    kinds = pieces.groupBy("anchor", "hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "place", "first", "last")).alias("one"))
-    kinds = stored(kinds, "text-pieces")
-    repeated = spread_join(pieces, kinds.where("n > 1").select("anchor", "hash"), ["anchor", "hash"]).select("key", "first", "last")
+def kinds_of(pieces: DataFrame) -> DataFrame:
+    """Each anchor's different pieces, with how often they occur and one of them."""
+    return pieces.groupBy("anchor", "hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "place", "first", "last")).alias("one"))
+
+
+def occurring_again(pieces: DataFrame, kinds: DataFrame) -> DataFrame:
+    """``key, first, last`` of the pieces that occur more than once as a whole."""
+    return spread_join(pieces, kinds.where("n > 1").select("anchor", "hash"), ["anchor", "hash"]).select("key", "first", "last")
+
+
+def still_open(kinds: DataFrame) -> DataFrame:
+    """One piece of each kind where different pieces share an anchor."""
     several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
-    return repeated, spread_join(kinds, several, "anchor").select("anchor", "one.*")
+    return spread_join(kinds, several, "anchor").select("anchor", "one.*")
+
+
+class Steps:
+    """Stored intermediate tables, each removed once all that reads it is stored too."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, {}
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        path = fresh_work_dir(self.spark, name)
+        df.write.parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self.paths[id(table)] = path
+        return table
+
+    def remove(self, table: DataFrame) -> None:
+        fs.delete(self.spark, self.paths.pop(id(table)))
 
 
 def _without(text: bytes, windows: list[dict], length: int) -> tuple[int, int, str]:
@@ -197,20 +222,27 @@ def remove_repeated(spark: SparkSession, docs: DataFrame, length: int = 400) ->
     """
     ensure_checkpoint_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    sketches = stored(sketch(docs, length), "text-sketches")
+    steps = Steps(spark)
+    sketches = steps.store(sketch(docs, length), "text-sketches")
     found = sketches.select("key", F.explode("pieces").alias("piece")).select("piece.anchor", "piece.hash", "key", "piece.place", "piece.first", "piece.last")
     shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    pieces = stored(spread_join(found, shared, "anchor"), "shared-pieces")
+    pieces = steps.store(spread_join(found, shared, "anchor"), "shared-pieces")
+    documents = stored(sketches.drop("pieces"), "text-sizes")
+    steps.remove(sketches)
 
     # One text of each kind that holds a shared anchor is read again, and only those.
     touched = pieces.select("key").distinct()
-    rows = sketches.select("key", F.coalesce("doc_id", F.lit(0)).alias("row"))
+    rows = documents.select("key", F.coalesce("doc_id", F.lit(0)).alias("row"))
     readers = spread_join(rows, touched, "key").groupBy("key").agg(F.min("row").alias("row"))
     sources = stored(packed_texts(docs).join(readers, ["row", "key"]).select("key", "text"), "shared-texts")
-    repeated, still_open = compare_pieces(pieces)
-    for width in WIDTHS:
-        again, still_open = compare_pieces(stored(cut_pieces(still_open, sources, length, width), "cut-pieces"))
-        repeated = repeated.unionByName(again)
+    repeated = []
+    for width in (*WIDTHS, None):
+        kinds = steps.store(kinds_of(pieces), "text-pieces")
+        repeated.append(stored(occurring_again(pieces, kinds).distinct(), "repeated-pieces"))
+        steps.remove(pieces)
+        if width:
+            pieces = steps.store(cut_pieces(still_open(kinds), sources, length, width), "cut-pieces")
+        steps.remove(kinds)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -219,9 +251,9 @@ def remove_repeated(spark: SparkSession, docs: DataFrame, length: int = 400) ->
             columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 3, [pa.int64(), pa.int64(), pa.string()])]
             yield pa.RecordBatch.from_arrays([batch.column("key"), *columns], ["key", "n_removed", "n_spans", "kept"])
 
-    windows = repeated.distinct().groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("windows"))
+    windows = reduce(DataFrame.unionByName, repeated).distinct().groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("windows"))
     changed = sources.join(windows, "key").select("key", "text", "windows").mapInArrow(cut, "key long, n_removed long, n_spans long, kept string")
-    return spread_join(sketches.drop("pieces"), changed.dropDuplicates(["key"]), "key", "left").select(
+    return spread_join(documents, changed.dropDuplicates(["key"]), "key", "left").select(
         "doc_id",
         "n_bytes",
         F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
