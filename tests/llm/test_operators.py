@@ -170,12 +170,39 @@ def test_notices_are_found_where_they_are(spark, docs):
 
 def test_licence_texts_and_own_templates_are_found(spark):
     rest = " some other words of the document" * 20
-    table = spark.createDataFrame([(i, f"{rest} {t} {rest}") for i, t in enumerate(licenses.TEXTS.values())], "doc_id long, text string")
+    table = spark.createDataFrame([(i, f"{rest} {re.sub('[{}]', '', t)} {rest}") for i, t in enumerate(licenses.TEXTS.values())], "doc_id long, text string")
     assert [r.license for r in licenses.find_notices(table).orderBy("doc_id").collect()] == list(licenses.TEXTS)
     own = licenses.find_notices(spark.createDataFrame([(1, "x Free for every reader y")], "doc_id long, text string"), {"own": "free for every reader"})
     assert [(r.license, r.notice) for r in own.collect()] == [("own", "Free for every reader")]
 
 
+# Made-up notices, each a word or two away from another licence's.
+NEAR_MISSES = [
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+     "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", "AGPL-3.0"),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+     "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.", "LGPL-2.1"),
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+     "published by the Free Software Foundation; either version 1 of the License, or (at your option) any later version.", None),
+    ("Released under the GPL License", None),
+    ("Released under the MIT License", "MIT"),
+    ("Licensed under CC BY-ND 4.0", "CC-BY-ND-4.0"),
+    ("Licensed under CC BY 3.0", None),
+    ("Licensed under the Apache License, Version 1.1", None),
+    ("Licensed under the Apache License, Version 2", "Apache-2.0"),
+    ("This work is licensed under the GNU Library General Public License, version 2", None),
+    ("Released under the BSD 4-Clause License", None),
+    ("Released under the BSD 2-Clause License", "BSD-2-Clause"),
+]
+
+
+def test_a_licence_is_never_taken_for_another(spark):
+    texts = [t for t, _ in NEAR_MISSES] + [None, "", "word " * 100_000 + NEAR_MISSES[0][0], NEAR_MISSES[0][0]]
+    want = [(i, name) for i, (_, name) in enumerate(NEAR_MISSES) if name] + [(len(texts) - 2, "AGPL-3.0"), (len(texts) - 1, "AGPL-3.0")]
+    found = licenses.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.license) for r in found] == want
+
+
 def test_packing_round_trip(spark, docs):
     from tokenizers import Tokenizer
 
