@@ -176,6 +176,21 @@ def test_licence_texts_and_own_templates_are_found(spark):
     assert [(r.license, r.notice) for r in own.collect()] == [("own", "Free for every reader")]
 
 
+def test_a_dense_group_larger_than_many_leaves_keeps_its_links(spark, monkeypatch):
+    # A third of all vectors are distinct near copies of each other, 30 leaves' worth; small blocks.
+    monkeypatch.setattr(embedding_forest, "BLOCK_ROWS", 900)
+    rng = np.random.default_rng(8)
+    vectors = rng.standard_normal((9_000, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[::3] = vectors[0] + 0.35 * rng.standard_normal((3_000, 24)) / np.sqrt(24)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    rows = embedding_forest.near_duplicate_vectors(spark, table, leaf_rows=100, sample_rows=3_000).orderBy("vec_id").collect()
+    links = np.array([r.n_links for r in rows])
+    assert (links <= want).all() and links.sum() >= 0.97 * want.sum() and want.max() > 2_000
+
+
 # Made-up notices, each a word or two away from another licence's.
 NEAR_MISSES = [
     ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
