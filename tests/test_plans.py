@@ -74,12 +74,12 @@ def test_ranking_from_stored_dedup_tables_reads_three_review_columns(spark, sf00
 
 
 def test_touched_months_prune_the_month_partitions(spark, scratch_dir):
-    from revtrend.plans.incremental import _in_months
+    from revtrend.streaming.tables import has_partition
 
     spark.createDataFrame([("a", 2014, 1), ("b", 2014, 2), ("c", None, None)], "asin string, year int, month int").write.partitionBy(
         "year", "month"
     ).parquet(f"{scratch_dir}/t")
-    df = spark.read.parquet(f"{scratch_dir}/t").where(_in_months([(2014, 2), (None, None)]))
+    df = spark.read.parquet(f"{scratch_dir}/t").where(has_partition(["year", "month"], [(2014, 2), (None, None)]))
     assert sorted(r.asin for r in df.collect()) == ["b", "c"]
     scan = next(l for l in plan_text(df).splitlines() if "FileScan parquet" in l)
     assert "PartitionFilters: [" in scan and "PartitionFilters: []" not in scan
