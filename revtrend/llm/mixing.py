@@ -1,16 +1,20 @@
 """Mix the sources of a corpus to target sizes by entropy balancing.
 
-Of all ways to reach each source's target number of words, the one that distorts the corpus
-least, measured by relative entropy per word, multiplies every document of a source by
-``exp(multiplier)``. The multipliers solve a convex dual problem by Newton steps. Rates are then
-rounded into whole copies, the longest documents first, so that each source ends about one short
-document from its target. Only a document longer than the rest of its source can leave more.
+Every document gets a rate between zero and ``cap``, its expected number of copies. Of all rates
+that reach each source's target number of words, those of largest entropy are taken: the odds of
+a document's rate against the rest of ``cap`` are tilted exponentially with its length. The
+targets hold for each source and, in proportion, for each range of lengths from one power of two
+to the next, so that the mix keeps a source's long documents as well as its short ones.
+
+The tilts solve a convex dual problem. Each Newton step sums its gradient and curvature over all
+documents. Rates are then rounded into whole copies, the longest documents first, so that each
+source ends about one short document from its target. Only a document longer than the rest of its
+source can leave more.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,7 +25,8 @@ from revtrend.operators.joins import spread_join
 from revtrend.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
-NEWTON_STEPS = 60
+#: Newton steps end when every constraint is met to this share of its words, or after this many.
+TOLERANCE, NEWTON_STEPS = 1e-6, 40
 #: Equally long documents of a source are ranked in slots of about this many.
 SLOT_ROWS = 1000
 
@@ -53,15 +58,43 @@ def source_targets(sources: DataFrame, weights: list[float], share: float, cap:
     return filled.withColumn("target", target).select("key", "source_size", "target")
 
 
-def balanced_rate(size: Column, target: Column, cap: float) -> Column:
-    """``exp(multiplier)`` with ``size * exp(multiplier) = target``, by Newton steps on the dual.
+def balanced_rates(groups: DataFrame, targets: DataFrame, cap: float) -> DataFrame:
+    """Add ``source_size``, ``target`` and ``rate`` to ``groups(key, size, rows)``, one row per source and
+    document length; ``targets`` is the result of :func:`source_targets`.
 
-    The dual ``size * exp(m) - target * m`` is convex, and from ``m = log(cap)``, where a rate can
-    only be too high, the steps fall to the solution without overshooting.
+    A constraint covers the documents of a source whose length is ``x * 2**band`` with ``x`` from 1 to 2.
+    Their rates are ``cap / (1 + exp(-tilt * x))``. If all had the rate the constraint asks for on
+    average, ``tilt * x`` would be its log-odds everywhere; the tilt therefore lies between these
+    log-odds and half of them, and steps that leave this range are cut to it.
     """
-    steps = F.sequence(F.lit(1), F.lit(NEWTON_STEPS))
-    solved = F.aggregate(steps, F.lit(math.log(cap)), lambda m, _: m - 1 + target / (size * F.exp(m)))
-    return F.when((size > 0) & (target > 0), F.least(F.exp(solved), F.lit(cap))).otherwise(0.0)
+    band = F.floor(F.log2(F.greatest("size", F.lit(1))))
+    share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size") / cap).otherwise(0.0)
+    known = groups.join(targets, "key").withColumn("band", band).withColumn("share", F.least(share, F.lit(1.0)))
+    known = known.withColumn("x", F.col("size") / F.pow(F.lit(2.0), "band")).checkpoint()
+    words = F.col("size") * F.col("rows")
+    open_cells = known.where((F.col("size") > 0) & (F.col("share") > 0) & (F.col("share") < 1))
+    tilts = open_cells.groupBy("key", "band").agg(
+        F.log(F.first("share") / (1 - F.first("share"))).alias("odds"), (F.sum(words * F.col("x")) / F.sum(words)).alias("x")
+    )
+    tilts = tilts.select("key", "band", "odds", (F.col("odds") / F.col("x")).alias("tilt"))
+    part = 1 / (1 + F.exp(-F.col("tilt") * F.col("x")))
+    for _ in range(NEWTON_STEPS):
+        sums = open_cells.join(tilts, ["key", "band"]).groupBy("key", "band").agg(
+            F.first("odds").alias("odds"),
+            F.first("tilt").alias("tilt"),
+            (F.sum(words * (part - F.col("share"))) / F.sum(words)).alias("gradient"),
+            (F.sum(words * F.col("x") * part * (1 - part)) / F.sum(words)).alias("curvature"),
+            F.first("share").alias("share"),
+        )
+        low, high = F.least("odds", F.col("odds") / 2), F.greatest("odds", F.col("odds") / 2)
+        step = F.least(F.greatest(F.col("tilt") - F.col("gradient") / F.col("curvature"), low), high)
+        error = F.abs("gradient") / F.col("share")
+        sums = sums.select("key", "band", "odds", F.when(error > TOLERANCE, step).otherwise(F.col("tilt")).alias("tilt"), error.alias("error")).checkpoint()
+        tilts = sums.drop("error")
+        if (sums.agg(F.max("error")).first()[0] or 0.0) <= TOLERANCE:
+            break
+    rate = F.coalesce(cap * part, F.when(F.col("share") >= 1, F.lit(cap)).otherwise(cap * F.col("share")))
+    return known.join(tilts, ["key", "band"], "left").select(*groups.columns, "source_size", "target", rate.alias("rate"))
 
 
 def _round_copies(groups: pd.DataFrame) -> pd.DataFrame:
@@ -85,8 +118,8 @@ def mix_copies(
 
     ``doc_id, size, source_size, target, copies``: the document's words, its source's words and
     target (see :func:`source_targets`), and the copies, at most ``cap`` rounded up. Null text has no
-    words; documents without words weigh nothing and are taken once if their source's rate is
-    at least one. Null is a source of its own. Reruns agree: which of equally long documents get
+    words; documents without words weigh nothing and are taken at their source's average rate, rounded
+    down. Null is a source of its own. Reruns agree: which of equally long documents get
     one copy more is decided by a hash of ``doc_id``. Other columns are ignored; no rows give none.
     """
     ensure_checkpoint_dir(spark)
@@ -96,9 +129,9 @@ def mix_copies(
     groups = sized.groupBy("key", "size").agg(F.count(F.lit(1)).alias("rows"))
     sources = groups.groupBy("key").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"))
     targets = source_targets(sources, weights or [3.0, 1.0, 2.0], share, cap)
-    rates = targets.withColumn("rate", balanced_rate(F.col("source_size"), F.col("target"), cap))
+    rates = balanced_rates(groups, targets, cap)
     schema = "key string, size long, rows long, source_size long, target double, rate double, copies long, extra long"
-    rounded = groups.join(rates, "key").select(schema_names(schema)[:-2]).groupBy("key").applyInPandas(_round_copies, schema).checkpoint()
+    rounded = rates.select(schema_names(schema)[:-2]).groupBy("key").applyInPandas(_round_copies, schema).checkpoint()
 
     # Of equally long documents, those with the smallest hashes get the extra copy. They are
     # ranked slot by slot, so that no task has to sort all documents of one length.

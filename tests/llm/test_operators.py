@@ -285,7 +285,28 @@ def test_mix_meets_its_targets(spark, docs):
 def test_targets_fill_by_weight(spark):
     sources = spark.createDataFrame([("=a", 100), ("=b", 100), ("=c", 1000), ("", 0)], "key string, source_size long")
     got = {r.key: r.target for r in mixing.source_targets(sources, [3.0, 1.0, 2.0], 1.5, 2.0).collect()}
-    assert got == pytest.approx({"=a": 200, "=b": 1600 / 3, "=c": 3200 / 3, "": 0}) or got == pytest.approx({"=a": 200, "=b": 200, "=c": 1400, "": 0})
+    assert got == pytest.approx({"=a": 200, "=b": 200, "=c": 1400, "": 0})
+
+
+def test_rates_equal_a_plain_search(spark):
+    """Bisection on the tilt of every source and range of lengths gives the same rates."""
+    sizes = {"=a": [1, 3, 3, 5, 7, 100, 127, 4000], "=b": [64, 65, 90, 127, 0], "=full": [5, 6], "=none": [4]}
+    wanted = {"=a": 0.3, "=b": 1.7, "=full": 2.0, "=none": 0.0}
+    groups = spark.createDataFrame([(k, s, 2) for k, v in sizes.items() for s in sorted(set(v))], "key string, size long, rows long")
+    totals = {k: 2 * sum(set(v)) for k, v in sizes.items()}
+    targets = spark.createDataFrame([(k, totals[k], wanted[k] * totals[k]) for k in sizes], "key string, source_size long, target double")
+    got = {(r.key, r["size"]): r.rate for r in mixing.balanced_rates(groups, targets, 2.0).collect()}
+    assert len(got) == groups.count()
+    for key, rate in wanted.items():
+        for band in {s.bit_length() for s in sizes[key] if s}:
+            same = sorted({s for s in sizes[key] if s.bit_length() == band})
+            x = np.array(same) / 2 ** (band - 1)
+            low, high = -60.0, 60.0
+            for _ in range(100):
+                tilt = (low + high) / 2
+                too_much = (2 / (1 + np.exp(-tilt * x)) * same).sum() > rate * sum(same)
+                low, high = (low, tilt) if too_much else (tilt, high)
+            assert [got[key, s] for s in same] == pytest.approx(list(2 / (1 + np.exp(-low * x))), abs=1e-4)
 
 
 def test_pseudonyms_keep_format_and_links(spark):
