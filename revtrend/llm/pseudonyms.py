@@ -1,6 +1,6 @@
 """Replace personal data by keyed pseudonyms of the same format.
 
-Phone, card, account (IBAN) and social security numbers, IP addresses, dates in digits and the
+Phone, card, account (IBAN) and social security numbers, IPv4 and IPv6 addresses, dates in digits and the
 names in e-mail addresses are found, validated, and permuted among all values of their format by a
 Feistel network: each half of the value is shifted, in turn, by a keyed hash of the other half. A
 permutation gives equal values equal pseudonyms in every document and different values different
@@ -9,6 +9,7 @@ ones. All of it is column expressions.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,9 +42,17 @@ ACCOUNT_LENGTHS = {
 }
 ACCOUNT = r"(?<![A-Za-z0-9])(?=[A-Z]{2}\d{2})(?:" + "|".join(rf"(?:{c})\d\d(?:[ -]?[A-Z0-9]){{{n}}}" for n, c in ACCOUNT_LENGTHS.items()) + ")(?![A-Za-z0-9])"
 CARD = r"(?<![\d-])(?:\d{13,19}|\d{4}(?<c>[ -])(?:\d{4}\k<c>\d{4}\k<c>\d{4}|\d{6}\k<c>\d{5}))(?![\d-])"
-PERSONAL = "|".join([EMAIL, ACCOUNT, ADDRESS, DATE, SOCIAL, PHONE, ABROAD, CARD])
+#: Numbers dialled within a country: a zero and 9 or 10 more digits in groups, or ten digits in a
+#: row that can be a North American number.
+NATIONAL = r"(?<![\w+.,/-])(?:\(?0(?=(?:[ .()/-]{0,2}\d){9,10}(?![ .-]?\d))\d{1,4}\)?(?:[ ./-]\d{2,8}){1,4}|[2-9]\d\d[2-9]\d{6})(?![\w-]|[.,]\d)"
+#: IPv6 addresses in public, private or local use; "::" stands for the groups left out.
+ADDRESS_6 = (
+    r"(?<![\w:.])(?=[23Ff][0-9A-Fa-f]{3}:)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?=[0-9A-Fa-f:]*::)(?![0-9A-Fa-f:]*::[0-9A-Fa-f:]*::)(?:[0-9A-Fa-f]{1,4}:{1,2}){1,6}(?:[0-9A-Fa-f]{1,4}|(?<=::)))(?![\w:]|\.\d)"
+)
+PERSONAL = "|".join([EMAIL, ACCOUNT, ADDRESS, ADDRESS_6, DATE, SOCIAL, PHONE, ABROAD, NATIONAL, CARD])
 #: Every match of PERSONAL holds one of these; most texts hold none and are not searched further.
-HINT = r"@|\d{2}|\d\.\d"
+HINT = r"@|\d{2}|\d\.\d|[0-9A-Fa-f]{4}:[0-9A-Fa-f:]"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -125,6 +134,30 @@ def pseudonym_of_address(found: Column, key: str) -> Column:
     return F.when(F.forall(part, lambda p: p < 256), written).otherwise(found)
 
 
+def pseudonym_of_address_6(found: Column, key: str) -> Column:
+    """The first group, which tells the kind of address, stays. All spellings of an address get the
+    same pseudonym, written with eight groups."""
+    sides = F.split(found, "::")
+    groups = [F.filter(F.split(F.coalesce(F.get(sides, F.lit(i)), F.lit("")), ":"), lambda g: g != "") for i in (0, 1)]
+    zeros = F.array_repeat(F.lit("0"), 8 - F.size(groups[0]) - F.size(groups[1]))
+    digits = F.array_join(F.transform(F.concat(groups[0], zeros, groups[1]), lambda g: F.lpad(F.lower(g), 4, "0")), "")
+
+    def written(d: Column) -> Column:
+        left, right = [F.conv(F.substring(d, start, 14), 16, 10).cast("long") for start in (5, 19)]
+        moved = feistel(left, right, F.lit(1 << 56), F.lit(1 << 56), key, "address 6")
+        whole = let(moved, lambda m: F.concat(F.substring(d, 1, 4), *[F.lpad(F.lower(F.hex(m[half])), 14, "0") for half in "ab"]))
+        return let(whole, lambda w: F.concat_ws(":", *[F.regexp_replace(F.substring(w, 4 * i + 1, 4), "^0{1,3}", "") for i in range(8)]))
+
+    return let(digits, written)
+
+
+def pseudonym_of_phone_at_home(found: Column, key: str) -> Column:
+    """A leading zero stays; the other digits are permuted as they are after a country code."""
+    digits = F.regexp_replace(found, r"\D", "")
+    zero = F.regexp_extract(digits, "^0?", 0)
+    return with_digits(found, F.concat(zero, permuted_digits(F.substring(digits, F.length(zero) + 1, F.length(digits)), key, "phone")))
+
+
 def pseudonym_of_phone_abroad(found: Column, key: str) -> Column:
     """The digits after the country code are permuted; a bracketed trunk zero is not one of them."""
     shape = F.replace(found, F.lit("(0)"), F.lit("(\u0001)"))
@@ -249,10 +282,12 @@ def pseudonym(key: str) -> Callable[[Column], Column]:
         F.when(F.contains(found, F.lit("@")), pseudonym_of_email(found, key))
         .when(found.rlike(f"^{ACCOUNT}$"), pseudonym_of_account(found, key))
         .when(found.rlike(f"^{ADDRESS}$"), pseudonym_of_address(found, key))
+        .when(found.rlike(f"^{ADDRESS_6}$"), pseudonym_of_address_6(found, key))
         .when(found.rlike(f"^{DATE}$"), pseudonym_of_date(found, key))
         .when(found.rlike(f"^{SOCIAL}$"), pseudonym_of_social(found, key))
         .when(found.rlike(f"^{PHONE}$"), pseudonym_of_phone(found, key))
         .when(found.rlike(f"^{ABROAD}$"), pseudonym_of_phone_abroad(found, key))
+        .when(found.rlike(f"^{NATIONAL}$"), pseudonym_of_phone_at_home(found, key))
         .otherwise(pseudonym_of_card(found, key))
     )
 
@@ -274,10 +309,15 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     return docs.withColumn(text_col, pseudonymized(F.col(text_col), key))
 
 
+KEY_SETTING = "spark.revtrend.pseudonym.key"
+
+
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret from the session setting ``spark.revtrend.pseudonym.key``. Without the setting a
-    public key is used, which keeps the format but no secret."""
-    return spark.conf.get("spark.revtrend.pseudonym.key", "public")
+    """The secret from the session setting ``spark.revtrend.pseudonym.key``. Without one, a random
+    secret is drawn and kept in the setting: pseudonyms then agree within the session only."""
+    if not spark.conf.get(KEY_SETTING, ""):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def run_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:

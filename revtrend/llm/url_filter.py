@@ -20,6 +20,9 @@ PROBES = 4
 #: A filter up to this many blocks, 16 bytes each as rows, goes to every task; a larger one is joined.
 BROADCAST_BLOCKS = 2_000_000
 
+#: Query parameters that say where a visitor came from, not which page is shown.
+TRACKING = r"^(?:utm_[^=]*|gclid|dclid|fbclid|msclkid|yclid|igshid|mc_cid|mc_eid|_ga|ref_src)(?:=|$)"
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: Host, start of the path, verdict.
@@ -42,9 +45,18 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def canonical(host: Column, path: Column) -> Column:
-    """One spelling for addresses of the same page: without ``www.``, ``.html`` and a last ``/``."""
-    return F.concat(F.lit("="), F.regexp_replace(host, r"^www\.", ""), F.regexp_replace(path, r"(\.html|/)$", ""))
+def query_of(url: Column) -> Column:
+    """The query's parameters in code-point order, without those of ``TRACKING`` and empty ones; else empty."""
+    query = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1), F.lit(""))
+    kept = F.filter(F.split(query, "&"), lambda p: (p != "") & ~F.lower(p).rlike(TRACKING))
+    return F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(F.array_sort(kept), "&"))).otherwise("")
+
+
+def canonical(url: Column) -> Column:
+    """One spelling for addresses of the same page: without ``www.``, ``.html``, a last ``/``, tracking
+    parameters and fragment, and with the other parameters in order."""
+    host, path = F.regexp_replace(host_of(url), r"^www\.", ""), F.regexp_replace(path_of(url), r"(\.html|/)$", "")
+    return F.concat(F.lit("="), host, path, query_of(url))
 
 
 def _block(key: Column, blocks: int) -> Column:
@@ -92,7 +104,7 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame, listed:
         listed.select("key", F.lit(None).cast("string").alias("rule"), F.lit("block").alias("verdict"), F.col("first_page").cast("long"))
     ).checkpoint()
     urls = pages.where(F.col("url").isNotNull()).select("url").distinct().select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    keys = [canonical(F.col("host"), F.col("path"))]
+    keys = [canonical(F.col("url"))]
     for shape in shapes:
         domain = F.substring_index("host", ".", -shape["labels"])
         enough = (F.size(F.split("host", r"\.")) >= shape["labels"]) & (F.length("path") >= shape["length"])
@@ -115,7 +127,7 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame, listed:
 def repeated_addresses(pages: DataFrame) -> DataFrame:
     """``key, first_page`` of the canonical addresses that several pages have, under any spelling."""
     url = F.col("url").cast("string")
-    keys = pages.where(url.isNotNull()).select(canonical(host_of(url), path_of(url)).alias("key"), "page_id")
+    keys = pages.where(url.isNotNull()).select(canonical(url).alias("key"), "page_id")
     return keys.groupBy("key").agg(F.min("page_id").alias("first_page"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
 
 

@@ -369,6 +369,42 @@ def test_pseudonyms_of_international_formats(spark):
         assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def test_pseudonyms_of_national_phones_and_long_addresses(spark):
+    # Made-up or documentation-only personal data.
+    found = {
+        "9885552485": r"\d{10}",
+        "+1 988-555-2485": r"\+1 \d{3}-\d{3}-\d{4}",
+        "020 7946 0958": r"0\d\d \d{4} \d{4}",
+        "+44 20 7946 0958": r"\+44 \d\d \d{4} \d{4}",
+        "06 12 34 56 78": r"0\d( \d\d){4}",
+        "(030) 1234 5678": r"\(0\d\d\) \d{4} \d{4}",
+        "2001:db8::ff00:42:8329": r"2001(:[0-9a-f]{1,4}){7}",
+        "2001:0DB8:0000:0000:0000:FF00:0042:8329": r"2001(:[0-9a-f]{1,4}){7}",
+        "fe80::1": r"fe80(:[0-9a-f]{1,4}){7}",
+        "2001:db8::": r"2001(:[0-9a-f]{1,4}){7}",
+    }
+    kept = ["1700000000", "12:34:56", "std::vector", "0.1234567890", "12345678901", "a::b", "0 1 2 3 4 5 6 7 8 9", "2001:5", "2001::db8::1"]
+    table = spark.createDataFrame([(i, f"is {t} IN use") for i, t in enumerate([*found, *kept])], "doc_id long, text string")
+    out = [r.text[3:-7] for r in pseudonyms.pseudonymize(table, "secret").orderBy("doc_id").collect()]
+    assert out[len(found) :] == kept
+    new = dict(zip(found, out))
+    for text, shape in found.items():
+        assert new[text] != text and re.fullmatch(shape, new[text]), (text, new[text])
+    assert new["2001:db8::ff00:42:8329"] == new["2001:0DB8:0000:0000:0000:FF00:0042:8329"]
+    digits = [re.sub(r"\D", "", n) for n in out]
+    assert digits[0] == digits[1][1:] and digits[2][1:] == digits[3][2:]
+
+
+def test_without_a_setting_the_key_is_random_and_kept(spark):
+    before = spark.conf.get(pseudonyms.KEY_SETTING, "")
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+    drawn = pseudonyms.pseudonym_key(spark)
+    assert len(drawn) == 64 and pseudonyms.pseudonym_key(spark) == drawn
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+    assert pseudonyms.pseudonym_key(spark) != drawn
+    spark.conf.set(pseudonyms.KEY_SETTING, before) if before else spark.conf.unset(pseudonyms.KEY_SETTING)
+
+
 def test_digit_pseudonyms_are_a_permutation(spark):
     table = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     got = [r.p for r in table.select(pseudonyms.permuted_digits(F.col("d"), "k", "test").alias("p")).collect()]
@@ -378,7 +414,7 @@ def test_digit_pseudonyms_are_a_permutation(spark):
 def test_url_rules_equal_brute_force(spark):
     hosts = ["a.org", "ORG", "x.example.org", "notexample.org", "b.com", "com", "c.net", ""]
     paths = ["", "/", "/es/", "/es", "/en/12", "/en/2", "/fr/a", "/de/?q=/fr/", "/de/#x"]
-    urls = [f"http://{h}{p}" for h in hosts for p in paths] + [None, "", "no scheme/org/", "http://c.net/en/1", "https://c.net/en/1.html", "http://c.net/en/1?a"]
+    urls = [f"http://{h}{p}" for h in hosts for p in paths] + [None, "", "no scheme/org/", "http://c.net/en/1", "https://c.net/en/1.html", "http://c.net/en/1?utm_source=a#b"]
     table = spark.createDataFrame([(i, u, "x", "y") for i, u in enumerate(urls)] + [(0, urls[0], "x", "y")], "page_id long, url string, key string, rule string")
     rules = spark.createDataFrame(url_filter.RULES, "host string, path string, verdict string")
     rows = url_filter.judge_urls(spark, table, rules, url_filter.repeated_addresses(table)).collect()
@@ -393,6 +429,15 @@ def test_url_rules_equal_brute_force(spark):
     assert [verdict[i] for i in range(len(urls) - 3, len(urls))] == ["allow", "block", "block"]
 
 
+def test_addresses_differ_by_what_their_query_asks_for(spark):
+    same = ["http://a.net/item?id=1&lang=en", "https://www.a.net/item/?lang=en&utm_medium=mail&id=1#top", "http://a.net/item?id=1&lang=en&gclid=x"]
+    other = ["http://a.net/item?id=2&lang=en", "http://a.net/item", "http://a.net/item?id=1", "http://a.net/item?reference=1"]
+    pages = spark.createDataFrame(list(enumerate(same + other)), "page_id long, url string")
+    rules = spark.createDataFrame([], "host string, path string, verdict string")
+    rows = url_filter.judge_urls(spark, pages, rules, url_filter.repeated_addresses(pages)).orderBy("page_id").collect()
+    assert [r.verdict for r in rows] == ["allow", "block", "block"] + ["allow"] * len(other)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, junk int, toxic int, quality int")
