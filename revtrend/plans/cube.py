@@ -50,9 +50,10 @@ def ratings_cube(spark: SparkSession, reviews: DataFrame, metadata: DataFrame) -
         group = [F.lit("+".join(chosen) or "total").alias("level")]
         group += [(F.col(c) if c in chosen else F.lit(None)).cast(kind).alias(c) for c, kind in DIMENSIONS.items()]
         totals.append(products.select(*group, F.col("asin").isNotNull().cast("long").alias("products"), "reviews", "rated", "rating_sum"))
-        readers.append(people.select(*group, "reviewerID"))
+        # Counted level by level, as a task that met the people of all levels would hold them all in memory.
+        readers.append(people.select(*group, "reviewerID").distinct().groupBy(*GROUP).agg(F.count(F.lit(1)).alias("reviewers")))
 
-    counted = reduce(DataFrame.unionByName, readers).distinct().groupBy(*GROUP).agg(F.count(F.lit(1)).alias("reviewers"))
+    counted = reduce(DataFrame.unionByName, readers)
     summed = reduce(DataFrame.unionByName, totals).groupBy(*GROUP).agg(F.sum("products").alias("products"), *sums)
     both = summed.withColumn("reviewers", F.lit(0).cast("long")).unionByName(counted, allowMissingColumns=True)
     return both.groupBy(*GROUP).agg(
