@@ -87,25 +87,28 @@ def pagerank(
     ``src, dst`` links without self links.
     """
     ensure_checkpoint_dir(spark)
-    node_ids = nodes.select("node").distinct()
-    n = node_ids.count()
+    numbered = nodes.select("node").distinct().withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    n = numbered.count()
     if n == 0:
-        return node_ids.withColumn("score", F.lit(None).cast("double"))
-    links = edges.select("src", "dst").checkpoint()
+        return numbered.select("node", F.lit(None).cast("double").alias("score"))
+    # Links are moved in every round, so they hold numbers instead of the ids given.
+    src, dst = (numbered.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id")) for end in ("src", "dst"))
+    links = spread_join(spread_join(edges.select("src", "dst"), src, "src"), dst, "dst", "left")
+    links = links.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")).checkpoint()
     out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     ranks = (
-        node_ids.join(out_degree, F.col("node") == F.col("src"), "left")
-        .select("node", F.coalesce("out", F.lit(0)).alias("out"), F.lit(1.0 / n).alias("score"))
+        numbered.join(out_degree, F.col("id") == F.col("src"), "left")
+        .select("id", F.coalesce("out", F.lit(0)).alias("out"), F.lit(1.0 / n).alias("score"))
         .checkpoint()
     )
     base = (1.0 - damping) / n
     for _ in range(max_rounds):
         dangling = ranks.where(F.col("out") == 0).agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("mass"))
-        sent = ranks.where(F.col("out") > 0).select(F.col("node").alias("src"), (F.col("score") / F.col("out")).alias("share"))
+        sent = ranks.where(F.col("out") > 0).select(F.col("id").alias("src"), (F.col("score") / F.col("out")).alias("share"))
         received = spread_join(links, sent, "src").groupBy("dst").agg(F.sum("share").alias("received"))
         new_score = F.lit(base) + F.lit(damping) * (F.coalesce(F.col("received"), F.lit(0.0)) + dangling.scalar() / F.lit(float(n)))
-        nxt = ranks.join(received, F.col("node") == F.col("dst"), "left").select(
-            "node", "out", new_score.alias("score"), F.col("score").alias("previous")
+        nxt = ranks.join(received, F.col("id") == F.col("dst"), "left").select(
+            "id", "out", new_score.alias("score"), F.col("score").alias("previous")
         )
         nxt = nxt.checkpoint()
         change = nxt.agg(F.max(F.abs(F.col("score") - F.col("previous")) / F.col("score")).alias("c")).first()["c"]
@@ -114,4 +117,4 @@ def pagerank(
             break
     else:
         raise RuntimeError(f"scores still changed by more than {tolerance} after {max_rounds} rounds")
-    return ranks.select("node", "score")
+    return numbered.join(ranks, "id").select("node", "score")
