@@ -62,7 +62,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, dedup_path: str, totals_p
             additions = new.subtract(stored)
         else:
             additions = new
-        additions.write.mode("append").partitionBy(*MONTH_COLUMNS).parquet(dedup_path)
+        # A month's rows are written together: a file per task and month would make thousands of tiny files.
+        by_month = additions.hint("rebalance", *[F.col(c) for c in MONTH_COLUMNS])
+        by_month.write.mode("append").partitionBy(*MONTH_COLUMNS).parquet(dedup_path)
         rows = _dated(read_table(spark, dedup_path)).where(touched & F.col("asin").isNotNull())
         totals = rows.groupBy("asin", *MONTH_COLUMNS).agg(
             F.count(F.lit(1)).alias("reviews"),

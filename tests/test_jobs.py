@@ -116,6 +116,18 @@ def test_a_swap_cut_short_is_repaired(spark, scratch_dir):
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [("a", 1), ("b", 5), ("c", 3)]
 
 
+def test_merged_reviews_take_one_file_a_month(spark, scratch_dir):
+    from revtrend.plans.incremental import merge_landed_reviews
+
+    days = F.expr("(id % 3) * 31 * 86400 + 86400")
+    rows = spark.range(3000).select(F.col("id").cast("string").alias("asin"), days.alias("unixReviewTime"), F.lit(4.0).alias("overall"))
+    landed = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in REVIEW_SCHEMA])
+    landed.write.parquet(f"{scratch_dir}/landed")
+    merge_landed_reviews(spark, f"{scratch_dir}/landed", f"{scratch_dir}/dedup", f"{scratch_dir}/totals", f"{scratch_dir}/checkpoint")
+    assert spark.read.parquet(f"{scratch_dir}/dedup").count() == 3000
+    assert len(glob.glob(f"{scratch_dir}/dedup/*/*/*.parquet")) == len(glob.glob(f"{scratch_dir}/dedup/*/*")) == 3
+
+
 def test_incremental_merge_equals_full_recompute(spark, odd_dir, scratch_dir):
     from revtrend.plans.incremental import merge_batch, rank_from_totals
     from revtrend.plans.top_categories import dedup_review_records, top_category_ratings
