@@ -2,7 +2,7 @@
 
 import glob
 
-from revtrend.plans import blocks, catalog, reviews, top_categories
+from revtrend.plans import blocks, catalog, reviews, text, top_categories
 
 
 def plan_text(df) -> str:
@@ -83,3 +83,13 @@ def test_touched_months_prune_the_month_partitions(spark, scratch_dir):
     assert sorted(r.asin for r in df.collect()) == ["b", "c"]
     scan = next(l for l in plan_text(df).splitlines() if "FileScan parquet" in l)
     assert "PartitionFilters: [" in scan and "PartitionFilters: []" not in scan
+
+
+def test_topic_model_keeps_only_word_counts_between_its_passes(spark):
+    texts = [(f"p{i % 3}", f"battery sound screen number{'abc'[i % 3]}") for i in range(30)]
+    bridge = spark.createDataFrame([("p0", "a"), ("p1", "b"), ("p2", "b")], "asin string, category string")
+    topics = text.review_topic_clusters(spark, spark.createDataFrame(texts, "asin string, reviewText string"), bridge, topics=2, iterations=1)
+    plan = topics._jdf.queryExecution().toString().splitlines()
+    kept = [line.split("InMemoryRelation ")[1].split("]")[0] for line in plan if "InMemoryRelation " in line]
+    assert kept and all("features" in columns and "text" not in columns and "words" not in columns for columns in kept)
+    assert sum(r.reviews for r in topics.collect()) == 30
